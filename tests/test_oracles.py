@@ -51,6 +51,9 @@ JOBS = {
     "component_sizes": jobs.component_sizes,
     "duplicate_feed_rows": jobs.duplicate_feed_rows,
     "unresolved_transfers": jobs.unresolved_transfers,
+    "stream_intrabank_edges": jobs.stream_intrabank_edges,
+    "stream_vertex_merge": jobs.stream_vertex_merge,
+    "stream_component_updates": jobs.stream_component_updates,
 }
 
 # Jobs also checked on the small tables with nulls, repeated rows and repeated keys.

@@ -45,7 +45,8 @@ from transfergraph.plans.analyze import analyze_graph
 from transfergraph.plans.prepare import graph_transfers
 from transfergraph.plans.prepare import prepare_graph as run_prepare
 from transfergraph.plans.run import run_all as run_whole_job
-from transfergraph.session import cut_lineage
+from transfergraph.session import cut_lineage, ensure_checkpoint_dir
+from transfergraph.streaming import intrabank as streams
 from transfergraph.sinks import tables
 from transfergraph.sinks.keyvalue import export_lookup as upsert_lookup
 from transfergraph.sinks.keyvalue import store_from_conf
@@ -463,3 +464,37 @@ def analyze_saved_graph(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def run_all(spark: SparkSession, feed_dir: str) -> DataFrame:
     return run_whole_job(spark, feed_path(feed_dir, INTRABANK), feed_path(feed_dir, KASOUTGOING))
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def _stream_home(spark: SparkSession, job: str, source: str) -> str:
+    """Sink and checkpoint folder of a streaming job, one per source, under the checkpoint dir."""
+    import hashlib
+
+    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{job}-{key}"
+
+
+def _stream_source(feed_dir: str) -> str:
+    """Glob of arriving intrabank files: the feed file itself and any later deliveries."""
+    return f"{feed_dir.rstrip('/')}/{INTRABANK.table}*.parquet"
+
+
+def stream_intrabank_edges(spark: SparkSession, feed_dir: str) -> DataFrame:
+    source = _stream_source(feed_dir)
+    home = _stream_home(spark, "edges", source)
+    return streams.stream_edges(spark, source, f"{home}/edges", f"{home}/checkpoint")
+
+
+def stream_vertex_merge(spark: SparkSession, feed_dir: str) -> DataFrame:
+    source = _stream_source(feed_dir)
+    home = _stream_home(spark, "vertices", source)
+    return streams.stream_vertex_merge(spark, source, f"{home}/vertices", f"{home}/checkpoint")
+
+
+def stream_component_updates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    source = _stream_source(feed_dir)
+    home = _stream_home(spark, "labels", source)
+    return streams.stream_component_labels(spark, source, f"{home}/labels", f"{home}/checkpoint")

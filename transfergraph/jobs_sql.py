@@ -345,7 +345,22 @@ UNRESOLVED_TRANSFERS_SQL = (
     "WHEN sourceid = 0 THEN 'source' ELSE 'target' END AS reason FROM a WHERE sourceid = 0 OR targetid = 0"
 )
 
+STREAM_INTRABANK_EDGES_SQL = f"SELECT * FROM ({PROJECT_EDGES_SQL}) WHERE sourceid <> 0 AND targetid <> 0"
+STREAM_VERTEX_MERGE_SQL = f"SELECT DISTINCT * FROM ({EXPLODE_VERTICES_SQL}) WHERE vertexid <> 0"
+STREAM_COMPONENT_UPDATES_SQL = (
+    f"WITH RECURSIVE t AS ({TRANSFERS_INTRABANK_SQL}), "
+    "e AS (SELECT sourceid, targetid FROM t WHERE sourceid <> 0 AND targetid <> 0), "
+    "s AS (SELECT DISTINCT sourceid AS a, targetid AS b FROM e UNION SELECT targetid, sourceid FROM e), "
+    "v AS (SELECT sourceid AS vertexid FROM e UNION SELECT targetid FROM e), "
+    "reach(vertexid, label) AS (SELECT vertexid, vertexid FROM v "
+    "UNION SELECT s.b, r.label FROM reach r JOIN s ON s.a = r.vertexid WHERE r.label < s.b) "
+    "SELECT vertexid, min(label) AS componentid FROM reach GROUP BY vertexid"
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "stream_intrabank_edges": STREAM_INTRABANK_EDGES_SQL,
+    "stream_vertex_merge": STREAM_VERTEX_MERGE_SQL,
+    "stream_component_updates": STREAM_COMPONENT_UPDATES_SQL,
     "fingerprint_keys": FINGERPRINT_KEYS_SQL,
     "assign_party_ids": ASSIGN_PARTY_IDS_SQL,
     "normalize_identifiers": NORMALIZE_IDENTIFIERS_SQL,
