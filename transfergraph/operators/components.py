@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfergraph.operators.graph import graph_vertices, simple_undirected
-from transfergraph.session import checkpoint_and_count, cut_lineage
+from transfergraph.session import save_round
 
 # Star rewrites converge in O(log^2 n) rounds; hitting this is an error, not a result.
 MAX_ROUNDS = 400
@@ -33,7 +33,6 @@ def _large_star(pairs: DataFrame) -> DataFrame:
         both.join(smallest, "u")
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("x"), F.least("u", "m").alias("y"))
-        .distinct()
     )
 
 
@@ -48,6 +47,11 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return spokes.unionByName(smallest.select("x", F.col("m").alias("y"))).distinct()
 
 
+def _summary() -> dict:
+    """Order-free fingerprint of a deduplicated pair set: its size and the XOR of pair hashes."""
+    return {"n": F.count(F.lit(1)), "h": F.bit_xor(F.xxhash64("x", "y"))}
+
+
 def _is_star_forest(pairs: DataFrame) -> bool:
     """True when every vertex has one link and it points at a centre with no link."""
     several = pairs.groupBy("x").count().where(F.col("count") > 1).select("x")
@@ -61,10 +65,14 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     A vertex with only self-loops is its own component.
     """
     vertices = graph_vertices(edges)
-    pairs = cut_lineage(simple_undirected(edges).select(F.col("b").alias("x"), F.col("a").alias("y")))
+    pairs, seen = save_round(
+        simple_undirected(edges).select(F.col("b").alias("x"), F.col("a").alias("y")), "components", **_summary()
+    )
     for _ in range(max_rounds):
-        pairs, _ = checkpoint_and_count(_small_star(_large_star(pairs)))
-        if _is_star_forest(pairs):
+        previous = seen
+        pairs, seen = save_round(_small_star(_large_star(pairs)), "components", **_summary())
+        # a star forest is a fixpoint of both rewrites: confirm exactly once the edge set stops changing
+        if seen == previous and _is_star_forest(pairs):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.storagelevel import StorageLevel
 
 
@@ -60,3 +60,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def save_round(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Write one round of an iterative job to the checkpoint folder and read it back.
+
+    The write is the round's only action: the named aggregate ``metrics`` are
+    observed while the rows are written, and the returned frame reads the
+    written files, so the next round's plan starts from a file scan.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/rounds/{name}-{uuid.uuid4().hex}"
+    observed = df
+    observation = None
+    if metrics:
+        observation = Observation(f"{name}-{uuid.uuid4().hex}")
+        observed = df.observe(observation, *[col.alias(key) for key, col in metrics.items()])
+    observed.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), (observation.get if observation else {})
