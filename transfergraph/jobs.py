@@ -45,7 +45,7 @@ from transfergraph.plans.analyze import analyze_graph
 from transfergraph.plans.prepare import graph_transfers
 from transfergraph.plans.prepare import prepare_graph as run_prepare
 from transfergraph.plans.run import run_all as run_whole_job
-from transfergraph.session import cut_lineage, ensure_checkpoint_dir
+from transfergraph.session import checkpoint_root, cut_lineage
 from transfergraph.streaming import intrabank as streams
 from transfergraph.sinks import tables
 from transfergraph.sinks.keyvalue import export_lookup as upsert_lookup
@@ -474,7 +474,7 @@ def _stream_home(spark: SparkSession, job: str, source: str) -> str:
     import hashlib
 
     key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{job}-{key}"
+    return f"{checkpoint_root(spark)}/streams/{job}-{key}"
 
 
 def _stream_source(feed_dir: str) -> str:

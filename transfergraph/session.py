@@ -20,6 +20,18 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The configured shared checkpoint folder, stable across applications.
+
+    Spark's own checkpoints go to a per-application subfolder of it; jobs that
+    must resume in a later application (streams) keep their state here.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    return (configured or f"{warehouse_dir(spark)}/_checkpoints").rstrip("/")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure reliable checkpoints have a folder; return it."""
     sc = spark.sparkContext
