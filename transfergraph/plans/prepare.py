@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from transfergraph.operators.transfers import (
 from transfergraph.sinks.tables import save_edges, save_vertices
 from transfergraph.sources.channels import INTRABANK, KASOUTGOING, read_feed
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class PreparedGraph:
@@ -61,5 +64,5 @@ def prepare_graph(
     finally:
         transfers.unpersist()
     count = edges.count()
-    print(f"edge count: {count}")
+    _log.info("edge count: %d", count)
     return PreparedGraph(edges, vertices, count)
