@@ -74,12 +74,21 @@ def parse_long_sql(t: str) -> str:
     return f"coalesce(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END, 0)"
 
 
+_AMOUNT_PATTERN = "[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?|NaN|Infinity)"
+
+
+def _trimmed(t: str) -> str:
+    return f"regexp_replace(regexp_replace({t}, '^[\\x00-\\x20]+', ''), '[\\x00-\\x20]+$', '')"
+
+
+def readable_amount_sql(t: str) -> str:
+    return f"coalesce(regexp_full_match({_trimmed(t)}, '{_AMOUNT_PATTERN}'), false)"
+
+
 def parse_double_sql(t: str) -> str:
-    trimmed = f"regexp_replace(regexp_replace({t}, '^[\\x00-\\x20]+', ''), '[\\x00-\\x20]+$', '')"
-    pattern = "[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?|NaN|Infinity)"
     return (
-        f"coalesce(CASE WHEN regexp_full_match({trimmed}, '{pattern}') "
-        f"THEN TRY_CAST(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE) END, 0.0)"
+        f"coalesce(CASE WHEN {readable_amount_sql(t)} "
+        f"THEN TRY_CAST(regexp_replace({_trimmed(t)}, '[fFdD]$', '') AS DOUBLE) END, 0.0)"
     )
 
 
@@ -357,7 +366,77 @@ STREAM_COMPONENT_UPDATES_SQL = (
     "SELECT vertexid, min(label) AS componentid FROM reach GROUP BY vertexid"
 )
 
+PAGERANK_ROUNDS_SQL = (
+    PAGERANK_SQL.split(", rk AS")[0] + " SELECT coalesce(max(r), 0)::INTEGER AS rounds FROM d"
+)
+
+_FEEDS = (
+    ("intrabank", "Intrabank", "moneytransferid", "totalamount", "senderaccountnumber", INTRABANK_GATE_SQL, TRANSFERS_INTRABANK_SQL),
+    ("kasoutgoing", "Kasoutgoing", "outgoindid", "amount", "state", KASOUTGOING_GATE_SQL, TRANSFERS_KASOUTGOING_SQL),
+    ("kasincoming", "Kasincoming", "incomingid", "amount", "state", "false", None),
+    ("outgoinggold", "Outgoinggold", "outgoinggoldid", "amount", "status", "false", None),
+    ("incominggold", "Incominggold", "incominggoldid", "amount", "status", "false", None),
+    ("cheque", "Cheque", "chequeid", "amount", "accountnumber", "false", None),
+    ("moneygram", "Moneygram", "transactionid", "amount", "receiverid", "false", None),
+)
+
+
+def _quality_row(table, tag, rowid, amount, fill, gate, transfers) -> str:
+    edges = f"(SELECT count(*) FROM ({transfers}) WHERE sourceid <> 0 AND targetid <> 0)" if transfers else "0"
+    filled = f"SELECT DISTINCT * REPLACE (coalesce({fill}, 0) AS {fill}) FROM {table}"
+    return (
+        f"SELECT '{tag}' AS resource, (SELECT count(*) FROM {table})::BIGINT AS rows, "
+        f"(SELECT count(DISTINCT {rowid}) FROM {table})::BIGINT AS distinctids, "
+        f"((SELECT count(*) FROM {table}) - (SELECT count(*) FROM ({filled})))::BIGINT AS exactrepeats, "
+        f"(SELECT count(*) FROM {table} WHERE NOT {readable_amount_sql(amount)})::BIGINT AS badamounts, "
+        f"(SELECT count(*) FROM {table} WHERE {gate})::BIGINT AS passed, {edges}::BIGINT AS edges"
+    )
+
+
+FEED_QUALITY_REPORT_SQL = " UNION ALL ".join(_quality_row(*f) for f in _FEEDS)
+
+VERTEX_PROFILES_SQL = (
+    f"WITH dv AS ({DISTINCT_VERTICES_SQL}), gv AS ({GRAPH_VERTICES_SQL}) "
+    "SELECT vertexid, max(vertexhasaccount)::INTEGER AS hasaccount, "
+    "coalesce(list_distinct(list(vertexaccountnumber) FILTER (WHERE vertexaccountnumber <> 0)), []) AS accountnumbers, "
+    "coalesce(list_distinct(list(vertexname) FILTER (WHERE vertexname IS NOT NULL)), []) AS names, "
+    "vertexid IN (SELECT vertexid FROM gv) AS ingraph FROM dv GROUP BY vertexid"
+)
+HUB_PROFILES_SQL = (
+    f"SELECT h.vertexid, h.triangles, p.hasaccount, p.accountnumbers, p.names "
+    f"FROM ({HUBS_SQL}) h JOIN ({VERTEX_PROFILES_SQL}) p USING (vertexid)"
+)
+ANALYZE_GRAPH_SQL = (
+    f"SELECT c.vertexid, c.componentid, p.rank, t.triangles FROM ({CONNECTED_COMPONENTS_SQL}) c "
+    f"JOIN ({PAGERANK_SQL}) p USING (vertexid) JOIN ({TRIANGLE_COUNT_SQL}) t USING (vertexid)"
+)
+GRAPH_SUMMARY_SQL = (
+    f"WITH e AS ({VALID_EDGES_SQL}), dv AS ({DISTINCT_VERTICES_SQL}), c AS ({CONNECTED_COMPONENTS_SQL}), "
+    f"t AS ({TRIANGLE_COUNT_SQL}), pr AS ({PAGERANK_ROUNDS_SQL}), "
+    "cs AS (SELECT componentid, count(*) AS n FROM c GROUP BY componentid) "
+    "SELECT (SELECT count(*) FROM e)::BIGINT AS edges, "
+    "(SELECT count(*) FROM e WHERE sourceid = targetid)::BIGINT AS selfloops, "
+    "(SELECT count(*) FROM dv)::BIGINT AS vertexrows, (SELECT count(DISTINCT vertexid) FROM dv)::BIGINT AS vertexids, "
+    "(SELECT count(*) FROM c)::BIGINT AS graphvertices, (SELECT count(*) FROM cs)::BIGINT AS components, "
+    "(SELECT coalesce(max(n), 0) FROM cs)::BIGINT AS largestcomponent, "
+    "(SELECT coalesce(sum(triangles), 0) // 3 FROM t)::BIGINT AS triangles, "
+    "(SELECT count(*) FROM t WHERE triangles > 0)::BIGINT AS hubs, (SELECT rounds FROM pr) AS pagerankrounds"
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "feed_quality_report": FEED_QUALITY_REPORT_SQL,
+    "vertex_profiles": VERTEX_PROFILES_SQL,
+    "hub_profiles": HUB_PROFILES_SQL,
+    "graph_summary": GRAPH_SUMMARY_SQL,
+    "save_edges": VALID_EDGES_SQL,
+    "save_vertices": DISTINCT_VERTICES_SQL,
+    "save_components": CONNECTED_COMPONENTS_SQL,
+    "save_ranks": PAGERANK_SQL,
+    "save_hubs": HUBS_SQL,
+    "export_lookup": COMPONENT_LOOKUP_SQL,
+    "prepare_graph": VALID_EDGES_SQL,
+    "analyze_graph": ANALYZE_GRAPH_SQL,
+    "run_all": ANALYZE_GRAPH_SQL,
     "stream_intrabank_edges": STREAM_INTRABANK_EDGES_SQL,
     "stream_vertex_merge": STREAM_VERTEX_MERGE_SQL,
     "stream_component_updates": STREAM_COMPONENT_UPDATES_SQL,
