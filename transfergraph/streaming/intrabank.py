@@ -79,13 +79,16 @@ def stream_edges(
     return spark.read.schema("sourceid bigint, targetid bigint, weight double, resource string, resourceid bigint").parquet(sink)
 
 
+def _ensure_table(spark: SparkSession, path: str, ddl: str, partition: str | None = None) -> None:
+    """Create an empty parquet table folder (appending no rows leaves an existing one as it is)."""
+    writer = spark.createDataFrame([], ddl).write.mode("append")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+
+
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(path)
 
 
 def stream_vertex_merge(
@@ -97,6 +100,7 @@ def stream_vertex_merge(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame | StreamingQuery:
     """Merge the parties of arriving intrabank rows into a vertex table, insert-only."""
+    _ensure_table(spark, table, VERTEX_DDL)
     feed = read_intrabank_stream(spark, source, max_files_per_trigger)
     vertices = valid_vertices(transfer_vertices(project_transfers(feed, INTRABANK_PROJECTION)))
 
@@ -138,6 +142,7 @@ def stream_component_labels(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame | StreamingQuery:
     """Keep component labels of the intrabank graph current as transfers arrive."""
+    _ensure_table(spark, table, LABEL_DDL, partition="batch")
     feed = read_intrabank_stream(spark, source, max_files_per_trigger)
     edges = graph_edges(valid_edges(transfer_edges(project_transfers(feed, INTRABANK_PROJECTION))))
 
