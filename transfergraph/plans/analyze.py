@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,20 @@ def analyze_graph(
     tables.
     """
     edges = graph_edges(spark.table(edge_table))
-    components = save_components(connected_components(edges), component_table)
-    ranks = save_ranks(pagerank(edges), rank_table)
-    hub_rows = save_hubs(hubs(triangle_count(edges)), hub_table)
-    export_lookup(component_lookup(components), store or store_from_conf(spark))
+    target = store or store_from_conf(spark)
+
+    def components_and_export() -> DataFrame:
+        saved = save_components(connected_components(edges), component_table)
+        export_lookup(component_lookup(saved), target)
+        return saved
+
+    # The three analyses are independent Spark jobs; submitting them from separate
+    # threads lets the scheduler overlap their rounds on the same executors.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        cc_job = pool.submit(components_and_export)
+        rank_job = pool.submit(lambda: save_ranks(pagerank(edges), rank_table))
+        hub_job = pool.submit(lambda: save_hubs(hubs(triangle_count(edges)), hub_table))
+        components, ranks, hub_rows = cc_job.result(), rank_job.result(), hub_job.result()
     return (
         components.join(ranks, "vertexid")
         .join(hub_rows, "vertexid", "left")
