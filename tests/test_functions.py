@@ -76,7 +76,7 @@ def test_golden_party_ids(spark):
     assert other == 2805994776623713198
 
 
-def _reference_murmur(units, seed=0xF7CA7FD2):
+def _plain_murmur(units, seed=0xF7CA7FD2):
     m = 0xFFFFFFFF
     rotl = lambda x, r: ((x << r) | (x >> (32 - r))) & m
 
@@ -98,19 +98,19 @@ def _reference_murmur(units, seed=0xF7CA7FD2):
     return h ^ (h >> 16)
 
 
-def _reference_fingerprint(s):
+def _plain_fingerprint(s):
     if not s:
         return 0
     b = s.encode("utf-16-be")
     units = [int.from_bytes(b[i : i + 2], "big") for i in range(0, len(b), 2)]
-    v = (_reference_murmur(units) << 32) | _reference_murmur(units[::-1])
+    v = (_plain_murmur(units) << 32) | _plain_murmur(units[::-1])
     return v - (1 << 64) if v >= 1 << 63 else v
 
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(max_size=40)), max_size=30))
-def test_fingerprint_kernel_matches_reference(values):
-    assert list(fingerprint_array(values)) == [_reference_fingerprint(v) for v in values]
+def test_fingerprint_kernel_matches_plain_python(values):
+    assert list(fingerprint_array(values)) == [_plain_fingerprint(v) for v in values]
 
 
 def test_fingerprint_long_and_astral_texts():
@@ -118,4 +118,4 @@ def test_fingerprint_long_and_astral_texts():
     # made-up texts for the test: long names, decomposed letters and emoji
     values = ["x" * 901, "Ş" * 450 + "\U0001F600", "İstanbul", "\U0001F600", "ab", "a"]
     values += ["".join(rng.choice("abcÇğİı́ \U0001F4B0") for _ in range(rng.randrange(60))) for _ in range(200)]
-    assert list(fingerprint_array(values)) == [_reference_fingerprint(v) for v in values]
+    assert list(fingerprint_array(values)) == [_plain_fingerprint(v) for v in values]

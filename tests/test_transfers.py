@@ -23,6 +23,7 @@ def _party(account, tax, phone, name):
     return account, tax, phone, name
 
 
+# made-up parties and transfers for the test
 ADA = _party(1001, "11", "21", "Ada")
 BO = _party(1002, "12", "22", "Bo")
 

@@ -45,26 +45,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a frame and count it in one job; return the frame and its row count."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return cached, cached.count()
-
-
-def checkpoint_and_count(df: DataFrame) -> tuple[DataFrame, int]:
-    """Reliable checkpoint of ``df`` and its row count, computing ``df`` once.
-
-    Iterative jobs call this every round: chaining cached frames instead lets
-    the logical plan (and the planner's work) grow with every round.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=False)
-    count = out.count()
-    cached.unpersist()
-    return out, count
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` (computed once through a persisted copy)."""
     ensure_checkpoint_dir(df.sparkSession)
