@@ -65,9 +65,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     A vertex with only self-loops is its own component.
     """
     vertices = graph_vertices(edges)
-    pairs, seen = save_round(
-        simple_undirected(edges).select(F.col("b").alias("x"), F.col("a").alias("y")), "components", **_summary()
-    )
+    pairs = simple_undirected(edges).select(F.col("b").alias("x"), F.col("a").alias("y"))
+    seen = None
     for _ in range(max_rounds):
         previous = seen
         pairs, seen = save_round(_small_star(_large_star(pairs)), "components", **_summary())
