@@ -130,3 +130,12 @@ def test_random_multigraphs_match_brute_force(spark, seed):
     assert [r["position"] for r in top] == [1, 2, 3, 4, 5]
     degrees = party_degrees(e).collect()
     assert sum(r["outdegree"] for r in degrees) == sum(r["indegree"] for r in degrees) == len(pairs)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rng = random.Random(5)
+    pairs = [(rng.randrange(60), rng.randrange(60)) for _ in range(150)]
+    one = edges_df(spark, pairs).coalesce(1)
+    many = edges_df(spark, pairs).repartition(7)
+    assert dict(connected_components(one).collect()) == dict(connected_components(many).collect())
+    assert dict(triangle_count(one).collect()) == dict(triangle_count(many).collect())

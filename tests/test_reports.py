@@ -29,3 +29,10 @@ def test_other_channels_resolve_every_row_once(spark, data_dir):
     # an account-resolved side records its account number and flag together
     bad = rows.where((F.col("targethasaccount") == 1) & (F.col("targetaccountnumber") == 0)).count()
     assert bad == 0
+
+
+def test_party_counts_without_edges(spark):
+    from transfergraph.operators.reports import approx_party_counts
+
+    empty = spark.createDataFrame([], "sourceid bigint, targetid bigint, weight double, resource string, resourceid bigint")
+    assert [tuple(r) for r in approx_party_counts(empty).collect()] == [("ALL", 0.0)]

@@ -140,11 +140,12 @@ def self_loop_summary(edges: DataFrame) -> DataFrame:
 
 
 def approx_party_counts(edges: DataFrame, rsd: float = PARTY_COUNT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct parties per channel and for all edges (``ALL``)."""
+    """HyperLogLog++ estimate of distinct parties per channel and for all edges (``ALL``).
+
+    The ``ALL`` row is a global aggregate, so it exists (as 0) even without edges.
+    """
     ends = edges.select("resource", F.explode(F.array("sourceid", "targetid")).alias("vertexid"))
-    counted = ends.rollup("resource").agg(
-        F.approx_count_distinct("vertexid", rsd).cast("double").alias("estimate"), F.grouping("resource").alias("g")
-    )
-    return counted.select(
-        F.when(F.col("g") == 1, F.lit("ALL")).otherwise(F.col("resource")).alias("resource"), "estimate"
-    )
+    estimate = F.approx_count_distinct("vertexid", rsd).cast("double").alias("estimate")
+    per_channel = ends.groupBy("resource").agg(estimate)
+    overall = ends.agg(F.lit("ALL").alias("resource"), estimate)
+    return per_channel.unionByName(overall)
