@@ -289,7 +289,7 @@ def pagerank(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def triangle_count(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return triangles.triangle_count(graph_edges(spark, feed_dir))
+    return triangles.triangle_count(_graph(spark, feed_dir))
 
 
 def hubs(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -311,7 +311,7 @@ def intrabank_component_sizes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def approx_triangle_total(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return triangles.triangle_total(graph_edges(spark, feed_dir))
+    return triangles.triangle_total(_graph(spark, feed_dir))
 
 
 def approx_party_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -341,12 +341,17 @@ def component_leaders(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.component_leaders(cc.connected_components(edges), ranks)
 
 
+def _profiles(spark: SparkSession, feed_dir: str, edges: DataFrame) -> DataFrame:
+    return reports.vertex_profiles(vertex_table(spark, feed_dir), to_graph_vertices(edges))
+
+
 def vertex_profiles(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return reports.vertex_profiles(vertex_table(spark, feed_dir), graph_vertices(spark, feed_dir))
+    return _profiles(spark, feed_dir, _graph(spark, feed_dir))
 
 
 def hub_profiles(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return reports.hub_profiles(hubs(spark, feed_dir), vertex_profiles(spark, feed_dir))
+    edges = _graph(spark, feed_dir)
+    return reports.hub_profiles(triangles.hubs(triangles.triangle_count(edges)), _profiles(spark, feed_dir, edges))
 
 
 def cross_channel_parties(spark: SparkSession, feed_dir: str) -> DataFrame:
