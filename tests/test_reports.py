@@ -36,3 +36,49 @@ def test_party_counts_without_edges(spark):
 
     empty = spark.createDataFrame([], "sourceid bigint, targetid bigint, weight double, resource string, resourceid bigint")
     assert [tuple(r) for r in approx_party_counts(empty).collect()] == [("ALL", 0.0)]
+
+
+def _groups(labels: dict) -> dict:
+    members: dict = {}
+    for vertex, label in labels.items():
+        members.setdefault(label, set()).add(vertex)
+    return {vertex: frozenset(members[label]) for vertex, label in labels.items()}
+
+
+def test_component_changes_match_member_sets(spark):
+    from transfergraph.operators.reports import component_changes
+
+    # merge (1,2 + 3), split (10,11,12 -> 10,11 | 12), relabel only (20,21),
+    # untouched (30,31), single vertices, a new and a gone party
+    before = {1: 1, 2: 1, 3: 3, 10: 10, 11: 10, 12: 10, 20: 20, 21: 20, 30: 30, 31: 30, 40: 40, 50: 50}
+    after = {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 12: 12, 20: 21, 21: 21, 30: 30, 31: 30, 40: 40, 60: 60}
+    schema = "vertexid bigint, componentid bigint"
+    rows = component_changes(
+        spark.createDataFrame(list(before.items()), schema), spark.createDataFrame(list(after.items()), schema)
+    ).collect()
+    got = {r["vertexid"]: (r["change"], r["beforeid"], r["afterid"], r["beforesize"], r["aftersize"]) for r in rows}
+    assert len(got) == len(rows)
+
+    old, new = _groups(before), _groups(after)
+    expected = {}
+    for vertex in before.keys() | after.keys():
+        if vertex not in before:
+            expected[vertex] = ("new", None, after[vertex], None, len(new[vertex]))
+        elif vertex not in after:
+            expected[vertex] = ("gone", before[vertex], None, len(old[vertex]), None)
+        elif old[vertex] != new[vertex]:
+            expected[vertex] = ("regrouped", before[vertex], after[vertex], len(old[vertex]), len(new[vertex]))
+    assert got == expected
+
+
+def test_component_changes_when_cash_desk_joins(spark, data_dir):
+    feeds = f"{data_dir}/sf0.001"
+    changes = jobs.intrabank_to_graph_component_changes(spark, feeds)
+    kinds = dict(changes.groupBy("change").count().collect())
+    # the intrabank graph is a subgraph of the saved graph: no party disappears
+    assert "gone" not in kinds
+    intrabank = jobs.intrabank_component_sizes(spark, feeds).agg(F.sum("size")).first()[0]
+    full = jobs.graph_vertices(spark, feeds).count()
+    assert kinds.get("new", 0) == full - intrabank
+    # a regrouped party's group can only have grown
+    assert changes.where((F.col("change") == "regrouped") & (F.col("aftersize") <= F.col("beforesize"))).count() == 0

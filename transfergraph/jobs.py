@@ -310,6 +310,20 @@ def intrabank_component_sizes(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.component_size_counts(cc.connected_components(edges))
 
 
+def intrabank_to_graph_component_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Parties whose group changes when cash-desk payments join the intrabank graph.
+
+    Compares the components of the intrabank-only graph with those of the
+    saved graph of both channels: parties reached only through cash-desk
+    payments are ``new``, parties whose intrabank group is merged with others
+    are ``regrouped``.
+    """
+    intrabank = cut_lineage(to_graph_edges(keep_valid_edges(intrabank_edges(spark, feed_dir))))
+    return reports.component_changes(
+        cc.connected_components(intrabank), cc.connected_components(_graph(spark, feed_dir))
+    )
+
+
 def approx_triangle_total(spark: SparkSession, feed_dir: str) -> DataFrame:
     return triangles.triangle_total(_graph(spark, feed_dir))
 

@@ -149,3 +149,46 @@ def approx_party_counts(edges: DataFrame, rsd: float = PARTY_COUNT_RSD) -> DataF
     per_channel = ends.groupBy("resource").agg(estimate)
     overall = ends.agg(F.lit("ALL").alias("resource"), estimate)
     return per_channel.unionByName(overall)
+
+
+def component_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Parties whose group differs between two component labellings.
+
+    Both inputs are ``(vertexid, componentid)``.  A party keeps its group when
+    the set of parties sharing its label is the same on both sides, whatever
+    the labels are; otherwise it is ``regrouped``.  Parties on one side only
+    are ``new`` or ``gone``.  The test is exact and needs no member lists:
+    the vertices of a (before, after) label cell are an unchanged group
+    exactly when the cell's count equals the sizes of both components.  One
+    full join labels the vertices, one partially aggregated count gives the
+    cells, component sizes are sums over the (much smaller) cell table, and
+    only the changed cells are joined back to the vertices, null-safely so the
+    one-sided cells come along.  A component holding a large share of all
+    parties is one skewed key of that last join (split by AQE), never one
+    task holding its members.
+    """
+    pairs = before.select("vertexid", F.col("componentid").alias("beforeid")).join(
+        after.select("vertexid", F.col("componentid").alias("afterid")), "vertexid", "full"
+    )
+    cells = pairs.groupBy("beforeid", "afterid").agg(F.count(F.lit(1)).alias("cell"))
+    before_sizes = (
+        cells.where(F.col("beforeid").isNotNull()).groupBy("beforeid").agg(F.sum("cell").alias("beforesize"))
+    )
+    after_sizes = cells.where(F.col("afterid").isNotNull()).groupBy("afterid").agg(F.sum("cell").alias("aftersize"))
+    changed = (
+        cells.join(before_sizes, "beforeid", "left")
+        .join(after_sizes, "afterid", "left")
+        .select(
+            F.col("beforeid").alias("cellbefore"),
+            F.col("afterid").alias("cellafter"),
+            "beforesize",
+            "aftersize",
+            F.when(F.col("beforeid").isNull(), "new")
+            .when(F.col("afterid").isNull(), "gone")
+            .when((F.col("cell") != F.col("beforesize")) | (F.col("cell") != F.col("aftersize")), "regrouped")
+            .alias("change"),
+        )
+        .where(F.col("change").isNotNull())
+    )
+    on = F.col("beforeid").eqNullSafe(F.col("cellbefore")) & F.col("afterid").eqNullSafe(F.col("cellafter"))
+    return pairs.join(changed, on).select("vertexid", "beforeid", "afterid", "beforesize", "aftersize", "change")
