@@ -1,5 +1,6 @@
 """Reports whose result is an estimate or an extension, checked against exact versions."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from transfergraph import jobs
@@ -71,8 +72,9 @@ def test_component_changes_match_member_sets(spark):
     assert got == expected
 
 
-def test_component_changes_when_cash_desk_joins(spark, data_dir):
-    feeds = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_component_changes_when_cash_desk_joins(spark, data_dir, folder):
+    feeds = f"{data_dir}/{folder}"
     changes = jobs.intrabank_to_graph_component_changes(spark, feeds)
     kinds = dict(changes.groupBy("change").count().collect())
     # the intrabank graph is a subgraph of the saved graph: no party disappears
