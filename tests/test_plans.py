@@ -28,6 +28,13 @@ def test_gate_queries_read_only_what_they_need(spark, data_dir):
 
 def test_graph_jobs_have_no_cartesian_product(spark, data_dir):
     feeds = f"{data_dir}/sf0.001"
-    for job in (jobs.triangle_count, jobs.party_degrees, jobs.component_sizes, jobs.vertex_profiles, jobs.feed_quality_report):
+    for job in (
+        jobs.triangle_count,
+        jobs.party_degrees,
+        jobs.component_sizes,
+        jobs.vertex_profiles,
+        jobs.feed_quality_report,
+        jobs.intrabank_to_graph_component_changes,
+    ):
         plan = _plan(job(spark, feeds))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
