@@ -84,3 +84,34 @@ def test_component_changes_when_cash_desk_joins(spark, data_dir, folder):
     assert kinds.get("new", 0) == full - intrabank
     # a regrouped party's group can only have grown
     assert changes.where((F.col("change") == "regrouped") & (F.col("aftersize") <= F.col("beforesize"))).count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_component_changes_on_random_labellings(spark, seed):
+    import random
+
+    from transfergraph.operators.reports import component_changes
+
+    rng = random.Random(seed)
+    # labels drawn from a small range so the two sides reuse each other's labels
+    before = {v: rng.randrange(12) for v in rng.sample(range(300), 200)}
+    after = {}
+    for v in rng.sample(range(300), 200):
+        after[v] = rng.randrange(12) if rng.random() < 0.2 else before.get(v, rng.randrange(12))
+    schema = "vertexid bigint, componentid bigint"
+    rows = component_changes(
+        spark.createDataFrame(list(before.items()), schema), spark.createDataFrame(list(after.items()), schema)
+    ).collect()
+    got = {r["vertexid"]: r["change"] for r in rows}
+    assert len(got) == len(rows)
+
+    old, new = _groups(before), _groups(after)
+    expected = {}
+    for vertex in before.keys() | after.keys():
+        if vertex not in before:
+            expected[vertex] = "new"
+        elif vertex not in after:
+            expected[vertex] = "gone"
+        elif old[vertex] != new[vertex]:
+            expected[vertex] = "regrouped"
+    assert got == expected
