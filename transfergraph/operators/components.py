@@ -5,10 +5,12 @@ transfer chains are long.  This uses the alternating large-star / small-star
 rewrite of Kiveris et al. (*Connected Components in MapReduce and Beyond*,
 SoCC 2014): each round rewires every vertex towards the smallest id it can
 see, shrinking paths geometrically, until the edge set is a forest of stars
-whose centres are the component minima.  Every step is a grouped ``min``
-(partially aggregated before the shuffle) and an equi-join, so a party with
-millions of neighbours is handled by partial aggregation and AQE skew-join
-splitting, never by collecting its neighbourhood.
+whose centres are the component minima.
+
+Every step is a grouped ``min``, partially aggregated before the shuffle, and
+an equi-join of the pairs with those minima.  The minima are written before
+they are joined: Spark splits the rows of a busy vertex over many tasks only
+where both join inputs are shuffled for that join alone.
 """
 
 from __future__ import annotations
@@ -17,65 +19,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfergraph.operators.graph import graph_vertices, simple_undirected
-from transfergraph.session import save_round
+from transfergraph.session import Scratch
 
-# Star rewrites converge in O(log^2 n) rounds; hitting this is an error, not a result.
-MAX_ROUNDS = 400
 
+def _minima(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    return scratch.table(pairs.groupBy("x").agg(F.min("y").alias("m")))
 
-def _large_star(pairs: DataFrame) -> DataFrame:
-    """Link every neighbour larger than u to the smallest id in u's closed neighbourhood."""
-    both = pairs.select(F.col("x").alias("u"), F.col("y").alias("v")).unionByName(
-        pairs.select(F.col("y").alias("u"), F.col("x").alias("v"))
-    )
-    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
-    return (
-        both.join(smallest, "u")
-        .where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("x"), F.least("u", "m").alias("y"))
+
+def _large_star(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Link every neighbour larger than x to the smallest id in x's closed neighbourhood."""
+    both = pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y")))
+    minima = _minima(both, scratch)
+    linked = scratch.table(
+        both.join(minima, "x").where(F.col("y") > F.col("x")).select(F.col("y").alias("x"), F.least("x", "m").alias("y"))
     )
+    scratch.drop(minima)
+    return linked
+
 
+def _small_star(pairs: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict]:
+    """Link x and all its smaller neighbours to the smallest of them.
 
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Link u and all its smaller neighbours to the smallest of them."""
-    smallest = pairs.groupBy("x").agg(F.min("y").alias("m"))
+    Also returns an order-free fingerprint of the new pair set: its size and the XOR of pair hashes.
+    """
+    minima = _minima(pairs, scratch)
     spokes = (
-        pairs.join(smallest, "x")
-        .where(F.col("y") != F.col("m"))
-        .select(F.col("y").alias("x"), F.col("m").alias("y"))
+        pairs.join(minima, "x").where(F.col("y") != F.col("m")).select(F.col("y").alias("x"), F.col("m").alias("y"))
     )
-    return spokes.unionByName(smallest.select("x", F.col("m").alias("y"))).distinct()
-
-
-def _summary() -> dict:
-    """Order-free fingerprint of a deduplicated pair set: its size and the XOR of pair hashes."""
-    return {"n": F.count(F.lit(1)), "h": F.bit_xor(F.xxhash64("x", "y"))}
+    linked = scratch.save(
+        spokes.unionByName(minima.select("x", F.col("m").alias("y"))).distinct(),
+        n=F.count(F.lit(1)),
+        h=F.bit_xor(F.xxhash64("x", "y")),
+    )
+    scratch.drop(minima)
+    return linked
 
 
 def _is_star_forest(pairs: DataFrame) -> bool:
     """True when every vertex has one link and it points at a centre with no link."""
     several = pairs.groupBy("x").count().where(F.col("count") > 1).select("x")
-    chained = pairs.select(F.col("y").alias("x")).join(pairs.select("x"), "x", "left_semi")
+    chained = pairs.select(F.col("y").alias("x")).distinct().join(pairs.select("x"), "x", "left_semi")
     return several.unionByName(chained).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(vertexid, componentid)`` for every graph vertex; direction is ignored.
+def star_forest(pairs: DataFrame) -> DataFrame:
+    """``(x, y)``: every linked vertex but the centres, with the smallest vertex it can reach.
 
-    A vertex with only self-loops is its own component.
+    ``pairs`` has bigint columns ``x > y``.  The loop ends when a round leaves
+    the pairs as they were and they form stars, so it needs no round limit.
     """
-    vertices = graph_vertices(edges)
-    pairs = simple_undirected(edges).select(F.col("b").alias("x"), F.col("a").alias("y"))
-    seen = None
-    for _ in range(max_rounds):
-        previous = seen
-        pairs, seen = save_round(_small_star(_large_star(pairs)), "components", **_summary())
-        # a star forest is a fixpoint of both rewrites: confirm exactly once the edge set stops changing
+    scratch = Scratch(pairs.sparkSession, "components")
+    pairs, seen, previous = scratch.table(pairs), None, None
+    while seen is None or seen["n"]:
+        large = _large_star(pairs, scratch)
+        rewired, seen = _small_star(large, scratch)
+        scratch.drop(pairs, large)
+        pairs = rewired
+        # stars are a fixpoint of both rewrites: confirm exactly once the pair set stops changing
         if seen == previous and _is_star_forest(pairs):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = vertices.join(pairs, vertices["vertexid"] == pairs["x"], "left").select(
-        "vertexid", F.coalesce(F.col("y"), F.col("vertexid")).alias("componentid")
+        previous = seen
+    return pairs
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(vertexid, componentid)`` for every graph vertex; direction is ignored.
+
+    A vertex with only self-loops is its own component.
+    """
+    stars = star_forest(simple_undirected(edges).select(F.col("b").alias("x"), F.col("a").alias("y")))
+    return (
+        graph_vertices(edges)
+        .join(stars, F.col("vertexid") == F.col("x"), "left")
+        .select("vertexid", F.coalesce("y", "vertexid").alias("componentid"))
     )
-    return labels

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfergraph.operators.graph import graph_vertices, simple_undirected
-from transfergraph.session import save_round
+from transfergraph.session import Scratch
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def _oriented(edges: DataFrame) -> DataFrame:
 def closed_triangles(edges: DataFrame) -> DataFrame:
     """``(u, v, common)``: each oriented edge with the out-neighbours closing a triangle on it."""
     # written once: every later step reads the oriented edges and their neighbour sets
-    out_sets = save_round(_oriented(edges).groupBy("u").agg(F.collect_list("v").alias("nu")), "triangles")[0]
+    scratch = Scratch(edges.sparkSession, "triangles")
+    out_sets = scratch.table(_oriented(edges).groupBy("u").agg(F.collect_list("v").alias("nu")))
     per_edge = out_sets.select("u", F.explode("nu").alias("v"), "nu")
     v_sets = out_sets.select(F.col("u").alias("v"), F.col("nu").alias("nv"))
     return per_edge.join(v_sets, "v").select("u", "v", F.array_intersect("nu", "nv").alias("common"))

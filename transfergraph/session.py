@@ -1,11 +1,10 @@
-"""Session-level helpers: where iterative jobs cut their lineage.
-
-Iterative graph jobs materialise each round and periodically cut the lineage
-with a reliable checkpoint, so a lost executor costs a recomputation back to
-the last checkpoint instead of the whole loop.  The checkpoint folder is the
-cluster's ``spark.checkpoint.dir``; only when that is unset does the library
-pick a folder beside the session's warehouse (shared storage on a cluster,
-never a machine-local temporary folder).
+"""Session-level helpers: where jobs keep intermediate tables.
+
+Iterative jobs write each round to a shared folder and read it back, so a lost
+executor costs a recomputation of one round instead of the whole loop.  The
+folder is the cluster's ``spark.checkpoint.dir``.  Only when that is unset does
+the library use a folder beside the session's warehouse, and it refuses to do
+so when the executors run on other machines and the warehouse is a local path.
 """
 
 from __future__ import annotations
@@ -20,29 +19,39 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def require_shared(spark: SparkSession, folder: str, setting: str) -> str:
+    """``folder``, or an error if executors on other machines could not see it."""
+    local_master = spark.sparkContext.master.startswith("local")
+    scheme = folder.split(":", 1)[0] if ":" in folder else "file"
+    if scheme == "file" and not local_master:
+        raise ValueError(
+            f"{folder} is a machine-local folder and this session runs on a cluster: set {setting} to shared storage"
+        )
+    return folder
+
+
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The configured shared checkpoint folder, stable across applications.
+    """The shared checkpoint folder, stable across applications.
 
     Spark's own checkpoints go to a per-application subfolder of it; jobs that
     must resume in a later application (streams) keep their state here.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    return (configured or f"{warehouse_dir(spark)}/_checkpoints").rstrip("/")
+    configured = configured_checkpoint_dir(spark)
+    if configured:
+        return configured.rstrip("/")
+    return require_shared(spark, f"{warehouse_dir(spark)}/_checkpoints", "spark.checkpoint.dir")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure reliable checkpoints have a folder; return it."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = f"{warehouse_dir(spark)}/_checkpoints/{uuid.uuid4().hex}"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured_checkpoint_dir(spark) or f"{checkpoint_root(spark)}/{uuid.uuid4().hex}")
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -54,19 +63,42 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
-def save_round(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Write one round of an iterative job to the checkpoint folder and read it back.
+class Scratch:
+    """Intermediate tables of one job, as Parquet folders under the shared checkpoint folder.
 
-    The write is the round's only action: the named aggregate ``metrics`` are
-    observed while the rows are written, and the returned frame reads the
-    written files, so the next round's plan starts from a file scan.
+    Every folder is new and belongs to this object.  :meth:`drop` deletes a
+    table once nothing reads it any more; what is left goes when the
+    application ends.
     """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/rounds/{name}-{uuid.uuid4().hex}"
-    observed = df
-    observation = None
-    if metrics:
-        observation = Observation(f"{name}-{uuid.uuid4().hex}")
-        observed = df.observe(observation, *[col.alias(key) for key, col in metrics.items()])
-    observed.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), (observation.get if observation else {})
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.job = job
+        self.root = f"{checkpoint_root(spark)}/tables/{job}-{uuid.uuid4().hex}"
+        self.saved: list[tuple[DataFrame, str]] = []
+        path, files = self._hadoop(self.root)
+        files.deleteOnExit(path)
+
+    def _hadoop(self, folder: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def save(self, df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """Write ``df`` and read it back; named aggregates are observed during the write."""
+        folder = f"{self.root}/{len(self.saved)}"
+        observation = Observation(f"{self.job}-{uuid.uuid4().hex}") if metrics else None
+        rows = df.observe(observation, *[c.alias(k) for k, c in metrics.items()]) if observation else df
+        rows.write.parquet(folder)
+        frame = self.spark.read.schema(df.schema).parquet(folder)
+        self.saved.append((frame, folder))
+        return frame, (observation.get if observation else {})
+
+    def table(self, df: DataFrame) -> DataFrame:
+        return self.save(df)[0]
+
+    def drop(self, *frames: DataFrame) -> None:
+        """Delete the folders behind frames this object saved; other frames are ignored."""
+        for frame, folder in self.saved:
+            if any(frame is f for f in frames):
+                path, files = self._hadoop(folder)
+                files.delete(path, True)
