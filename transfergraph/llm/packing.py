@@ -15,6 +15,7 @@ so the ids of a word are kept and used again.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -33,7 +34,7 @@ END_ID = 1
 OPEN_WINDOWS = 32
 # Partitions whose remainders are merged together: at most this many times one window of ids in a task.
 MERGED_PARTITIONS = 64
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 # Sequence ids: the upper bits name the partition or the group of partitions, the lower ones count.
 SEQUENCE_BITS = 40
 _MARKS = b".,;:!?"
@@ -45,38 +46,56 @@ SCHEMA = (
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
+def _byte_letters() -> dict[int, str]:
+    """Byte-level alphabet: printable bytes stand for themselves, the others for code points from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class WordEncoder:
-    """Token ids of texts, with the ids of known words kept."""
+    """Token ids of texts, with the ids of known words kept.
+
+    Most of the time of an encoding goes into splitting the text.  A word of
+    Latin letters alone is one unit of that splitting, so it goes straight to the merges.
+    """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.letters = _byte_letters()
         self.known: dict[bytes, bytes] = {}
 
     def _word(self, word: bytes) -> bytes:
-        """Little-endian ids of a word; words differing in ASCII case or closing marks share their stem's ids."""
+        """Little-endian ids of a word; a closing mark after a letter or digit is a unit of its own."""
+        stem = word.rstrip(_MARKS)
+        text = word.decode()
+        lowered = text.lower()
+        if len(stem) not in (0, len(word)) and stem.decode()[-1].isalnum():
+            return self._known(stem) + self._known(word[len(stem) :])
+        if lowered.isalpha() and max(lowered) < "\u0250":
+            units = self.tokenizer.model.tokenize("".join([self.letters[b] for b in lowered.encode()]))
+            ids = [u.id for u in units]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _known(self, word: bytes) -> bytes:
         ids = self.known.get(word)
         if ids is None:
-            stem = word.rstrip(_MARKS)
-            plain = word if b"<|" in word else word.lower()
-            if len(stem) not in (0, len(word)) and stem.decode()[-1].isalnum():
-                ids = self._word(stem) + self._word(word[len(stem) :])
-            elif plain != word:
-                ids = self._word(plain)
-            else:
-                encoded = self.tokenizer.encode(word.decode(), add_special_tokens=False)
-                ids = np.array(encoded.ids, dtype="<u4").tobytes()
-            self.known[word] = ids
+            ids = self.known[word] = self._word(word)
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole text, then the end id."""
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        words = (text or "").encode().split()
+        raw = (text or "").encode()
+        # the tokenizer lower-cases all but its special tokens
+        words = (raw if b"<|" in raw else raw.lower()).split()
         known = self.known
         for word in words:
             if word not in known:
-                self._word(word)
+                known[word] = self._word(word)
         return np.frombuffer(b"".join([known[w] for w in words]) + np.array([END_ID], "<u4").tobytes(), dtype="<u4")
 
 
