@@ -7,7 +7,10 @@ per pair.  The forests of all tasks are then joined into components by Spark.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,25 @@ def local_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[child], nodes[parent[child]]
 
 
+def complete_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``key`` in frames that never end within a group."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch[key].to_numpy()
+        if held and held[-1][key].iloc[-1] != values[0]:
+            yield pd.concat(held)
+            held = []
+        last = int(np.searchsorted(values, values[-1]))
+        if last:
+            yield pd.concat([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pd.concat(held)
+
+
 class Forest:
     """Collects links and keeps only a spanning forest of them, in memory bounded by the number of nodes."""
 

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transfergraph.llm.groups import Forest, component_minimum
+from transfergraph.llm.groups import Forest, complete_groups, component_minimum
 from transfergraph.session import Scratch
 
 SEED = 42
@@ -139,9 +139,7 @@ def _link_group(prints: np.ndarray, bits: int, forest: Forest) -> None:
 def _compare(bits: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forest = Forest()
-        held: list[pd.DataFrame] = []
-
-        def flush(rows: pd.DataFrame) -> None:
+        for rows in complete_groups(batches, "anchor"):
             anchor, node = rows["anchor"].to_numpy(), rows["node"].to_numpy()
             first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
             size = np.diff(np.append(first, len(anchor)))
@@ -157,20 +155,6 @@ def _compare(bits: int):
                     break
                 near = left[_close(node[left], node[left + step], bits)]
                 forest.add(node[near], node[near + step])
-
-        for batch in batches:
-            # the last anchor of a batch may go on in the next one
-            last = batch["anchor"].to_numpy() == batch["anchor"].iloc[-1] if len(batch) else np.empty(0, bool)
-            if last.all():
-                if held and len(batch) and held[-1]["anchor"].iloc[-1] != batch["anchor"].iloc[0]:
-                    flush(pd.concat(held))
-                    held = []
-                held.append(batch)
-                continue
-            flush(pd.concat([*held, batch[~last]]))
-            held = [batch[last]]
-        if held and sum(map(len, held)):
-            flush(pd.concat(held))
         node, root = forest.edges()
         yield pd.DataFrame({"x": node, "y": root})
 
