@@ -10,7 +10,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transfergraph.llm import line_spread, packing, simhash, source_mix, toxicity
+from transfergraph.llm import (
+    exact_dedup,
+    line_quality,
+    line_spread,
+    packing,
+    repeated_spans,
+    simhash,
+    source_mix,
+    toxicity,
+    url_rules,
+    vector_links,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +34,33 @@ def tokenizer_json(folder: str | None = None) -> str:
         return file.read()
 
 
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of near copies and group of every vector."""
+    return vector_links.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are equal but for white space, and which one of them stays."""
+    return exact_dedup.exact_groups(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the standard rules allow or block every page's URL."""
+    return url_rules.judge_urls(
+        read_table(spark, data_dir, "pages"), url_rules.rules_frame(spark, url_rules.DEFAULT_RULES)
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    return repeated_spans.remove_repeats(read_table(spark, data_dir, "documents"), with_text=False).drop("removed", "kept")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out fifth."""
+    return line_quality.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
     return packing.pack(read_table(spark, data_dir, "documents"), tokenizer_json())
