@@ -3,6 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from transfergraph import jobs
+from transfergraph.operators.other_channels import CHEQUE_RESOLVED
+from transfergraph.plans.prepare import prepare_graph
 from transfergraph.sinks import keyvalue, tables
 from transfergraph.sinks.keyvalue import FolderStore, KeyValueConnection, KeyValueStore, encode_command, upsert_pairs
 
@@ -84,3 +87,25 @@ def test_store_from_conf(spark):
     finally:
         spark.conf.unset(keyvalue.STORE_CONF)
     assert isinstance(keyvalue.store_from_conf(spark), FolderStore)
+
+
+def test_saved_edges_are_counted_in_the_write(spark, data_dir, tmp_path):
+    edges = jobs.valid_edges(spark, f"{data_dir}/sf0.001")
+    table, count = tables.save_counted_edges(edges, "counted_edges", str(tmp_path / "edges"))
+    assert count == table.count() == edges.count() > 0
+
+
+def test_other_channels_can_join_the_graph(spark, data_dir):
+    feeds = f"{data_dir}/sf0.001"
+    sources = [f"{feeds}/{name}.parquet" for name in ("intrabank", "kasoutgoing")]
+    # a made-up cheque: drawn by tax number 1234567890 on account 77
+    cheque = spark.createDataFrame(
+        [(1, 77, None, "1234567890", "A DRAWER", 1, "10.5", "1")],
+        "chequeid bigint, accountnumber int, draweraccountno string, drawetaxnumber string, drawername string, "
+        "fec int, amount string, effectivebid string",
+    )
+    plain = prepare_graph(spark, *sources, "plain_edges", "plain_vertices").edge_count
+    joined = prepare_graph(spark, *sources, "joined_edges", "joined_vertices", [(cheque, CHEQUE_RESOLVED)])
+    assert joined.edge_count == plain + 1
+    added = joined.edges.where("resourceid = 1 and weight = 10.5").collect()
+    assert len(added) == 1 and added[0]["sourceid"] != added[0]["targetid"]

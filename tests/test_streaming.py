@@ -1,6 +1,8 @@
 """Streaming jobs give the batch result whatever the batch boundaries and restarts."""
 
 import math
+import os
+import time
 
 import pyarrow.parquet as pq
 
@@ -16,11 +18,14 @@ def _rows(df):
     return sorted((tuple(fix(v) for v in r) for r in df.collect()), key=repr)
 
 
-def _deliver(feed_file, arrivals, parts, start, stop):
+def _deliver(feed_file, arrivals, parts, start, stop, days_old=0):
     table = pq.read_table(feed_file)
     step = -(-table.num_rows // parts)
     for i in range(start, stop):
-        pq.write_table(table.slice(i * step, step), f"{arrivals}/intrabank-{i:03d}.parquet")
+        path = f"{arrivals}/intrabank-{i:03d}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        written = time.time() - days_old * 86_400
+        os.utime(path, (written, written))
 
 
 def test_streams_match_batch_across_restarts(spark, data_dir, tmp_path):
@@ -42,7 +47,7 @@ def test_streams_match_batch_across_restarts(spark, data_dir, tmp_path):
     _deliver(f"{feeds}/intrabank.parquet", arrivals, 5, 0, 2)
     _, _, first_labels = run_all_streams()
     early = dict(first_labels.collect())
-    _deliver(f"{feeds}/intrabank.parquet", arrivals, 5, 2, 5)
+    _deliver(f"{feeds}/intrabank.parquet", arrivals, 5, 2, 5, days_old=30)
     run_all_streams()
     edges, verts, labels = run_all_streams()
 

@@ -35,9 +35,11 @@ def component_size_counts(components: DataFrame) -> DataFrame:
 def component_sizes(components: DataFrame, edges: DataFrame) -> DataFrame:
     """Vertices, edge rows and total amount per component."""
     sizes = components.groupBy("componentid").agg(F.count(F.lit(1)).alias("vertices"))
-    labelled = edges.join(components.withColumnRenamed("vertexid", "sourceid"), "sourceid")
+    # summed per source first, so a busy party joins as one row
+    sources = edges.groupBy("sourceid").agg(F.count(F.lit(1)).alias("edges"), F.sum("weight").alias("totalweight"))
+    labelled = sources.join(components.withColumnRenamed("vertexid", "sourceid"), "sourceid")
     flows = labelled.groupBy("componentid").agg(
-        F.count(F.lit(1)).alias("edges"), F.sum("weight").alias("totalweight")
+        F.sum("edges").alias("edges"), F.sum("totalweight").alias("totalweight")
     )
     return sizes.join(flows, "componentid", "left").select(
         "componentid",

@@ -43,7 +43,8 @@ def closed_triangles(edges: DataFrame) -> DataFrame:
     # written once: every later step reads the oriented edges and their neighbour sets
     scratch = Scratch(edges.sparkSession, "triangles")
     out_sets = scratch.table(_oriented(edges).groupBy("u").agg(F.collect_list("v").alias("nu")))
-    per_edge = out_sets.select("u", F.explode("nu").alias("v"), "nu")
+    # a vertex with one out-neighbour starts no triangle
+    per_edge = out_sets.where(F.size("nu") > 1).select("u", F.explode("nu").alias("v"), "nu")
     v_sets = out_sets.select(F.col("u").alias("v"), F.col("nu").alias("nv"))
     return per_edge.join(v_sets, "v").select("u", "v", F.array_intersect("nu", "nv").alias("common"))
 

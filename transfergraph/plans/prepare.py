@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.storagelevel import StorageLevel
 from transfergraph.operators.transfers import (
     INTRABANK_PROJECTION,
     KASOUTGOING_PROJECTION,
+    Projection,
     distinct_vertices,
     project_transfers,
     transfer_edges,
@@ -19,12 +19,9 @@ from transfergraph.operators.transfers import (
     valid_edges,
     valid_vertices,
 )
-from transfergraph.sinks.tables import save_edges, save_vertices
+from transfergraph.sinks.tables import save_counted_edges, save_vertices
 from transfergraph.sources.channels import INTRABANK, KASOUTGOING, read_feed
 
-_log = logging.getLogger(__name__)
-
-
 @dataclass
 class PreparedGraph:
     edges: DataFrame
@@ -48,21 +45,24 @@ def prepare_graph(
     kasoutgoing_source: str | DataFrame,
     edge_table: str = "graphedge",
     vertex_table: str = "graphvertex",
+    others: list[tuple[str | DataFrame, Projection]] = (),
 ) -> PreparedGraph:
     """Load both feeds, resolve parties once, and replace the edge and vertex tables.
 
+    ``others`` adds further channels to the graph: each a source with its
+    projection from ``operators.other_channels``.
+
     The transfers are persisted so both table writes reuse one pass of party
     resolution; both writes replace their table as a whole, so a rerun after
     a failure leaves the content of one clean run.
     """
     intrabank = read_feed(spark, intrabank_source, INTRABANK)
     kasoutgoing = read_feed(spark, kasoutgoing_source, KASOUTGOING)
-    transfers = graph_transfers(intrabank, kasoutgoing).persist(StorageLevel.MEMORY_AND_DISK)
+    added = [project_transfers(read_feed(spark, source, rule.channel), rule) for source, rule in others]
+    transfers = union_all([graph_transfers(intrabank, kasoutgoing), *added]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        edges = save_edges(valid_edges(transfer_edges(transfers)), edge_table)
+        edges, count = save_counted_edges(valid_edges(transfer_edges(transfers)), edge_table)
         vertices = save_vertices(distinct_vertices(valid_vertices(transfer_vertices(transfers))), vertex_table)
     finally:
         transfers.unpersist()
-    count = edges.count()
-    _log.info("edge count: %d", count)
     return PreparedGraph(edges, vertices, count)

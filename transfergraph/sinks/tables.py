@@ -6,10 +6,15 @@ a rerun after a stop or a failure leaves exactly the content of one clean run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from transfergraph.session import warehouse_dir
 
+_log = logging.getLogger(__name__)
+
 EDGE_TABLE_DDL = "sourceid bigint, targetid bigint, weight double, resource string, resourceid bigint"
 VERTEX_TABLE_DDL = "vertexid bigint, vertexhasaccount int, vertexaccountnumber bigint, vertexname string"
 COMPONENT_TABLE_DDL = "vertexid bigint, componentid bigint"
@@ -42,8 +47,19 @@ def overwrite_table(df: DataFrame, name: str, ddl: str, location: str | None = N
     return spark.table(name)
 
 
+def save_counted_edges(
+    edges: DataFrame, name: str = "graphedge", location: str | None = None
+) -> tuple[DataFrame, int]:
+    """Replace the edge table; return it with the number of edges, counted while they are written."""
+    written = Observation()
+    table = overwrite_table(edges.observe(written, F.count(F.lit(1)).alias("n")), name, EDGE_TABLE_DDL, location)
+    count = written.get["n"]
+    _log.warning("edges written to %s: %d", name, count)
+    return table, count
+
+
 def save_edges(edges: DataFrame, name: str = "graphedge", location: str | None = None) -> DataFrame:
-    return overwrite_table(edges, name, EDGE_TABLE_DDL, location)
+    return save_counted_edges(edges, name, location)[0]
 
 
 def save_vertices(vertices: DataFrame, name: str = "graphvertex", location: str | None = None) -> DataFrame:

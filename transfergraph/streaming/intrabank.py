@@ -46,7 +46,8 @@ LABEL_DDL = "vertexid bigint, componentid bigint, batch bigint"
 
 def read_intrabank_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The intrabank feed as a stream of appended parquet files, bound and null-filled."""
-    reader = spark.readStream.schema(INTRABANK.ddl)
+    # a delivery may carry any date: without this, files a week older than the newest one seen are skipped
+    reader = spark.readStream.schema(INTRABANK.ddl).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source)
@@ -106,13 +107,16 @@ def stream_vertex_merge(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = batch.select(*VERTEX_COLUMNS).distinct()
-        present = _read_or_empty(session, table, VERTEX_DDL)
+        fresh = batch.select(*VERTEX_COLUMNS).distinct().persist()
+        # only rows of the batch's parties take part in the comparison of all columns
+        touched = fresh.select("vertexid").distinct()
+        present = _read_or_empty(session, table, VERTEX_DDL).join(touched, "vertexid", "left_semi")
         same = [fresh[c].eqNullSafe(present[c]) for c in VERTEX_COLUMNS]
         cond = same[0]
         for c in same[1:]:
             cond = cond & c
         fresh.join(present, cond, "left_anti").write.mode("append").parquet(table)
+        fresh.unpersist()
 
     writer = vertices.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -149,7 +153,7 @@ def stream_component_labels(
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         current = latest_labels(session, table, before=batch_id)
-        new_edges = batch.select("sourceid", "targetid")
+        new_edges = batch.select("sourceid", "targetid").distinct().persist()
         touched = new_edges.select(F.explode(F.array("sourceid", "targetid")).alias("vertexid")).distinct()
         # link every touched party to the label vertex of its current component
         anchors = current.join(touched, "vertexid").select(
@@ -170,6 +174,7 @@ def stream_component_labels(
             .partitionBy("batch")
             .parquet(table)
         )
+        new_edges.unpersist()
 
     writer = edges.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
