@@ -2,13 +2,16 @@
 
 import random
 from collections import defaultdict
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from transfergraph.operators.components import connected_components
-from transfergraph.operators.pagerank import pagerank_with_rounds
+from transfergraph.operators.pagerank import pagerank_with_rounds, received_deltas, stored_links
 from transfergraph.operators.reports import component_leaders, party_degrees, top_ranked
-from transfergraph.operators.triangles import triangle_count, triangle_total
+from transfergraph.operators.triangles import _oriented, triangle_count, triangle_total
+from transfergraph.session import Scratch
 
 SMALL = [(1, 2), (1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (1, 4), (5, 6), (7, 7)]
 SMALL_RANKS = {1: 1.064623, 2: 0.947703, 3: 0.747184, 4: 0.963529, 5: 0.344476, 6: 0.637280, 7: 2.295205}
@@ -132,6 +135,68 @@ def test_random_multigraphs_match_brute_force(spark, seed):
     assert sum(r["outdegree"] for r in degrees) == sum(r["indegree"] for r in degrees) == len(pairs)
 
 
+@contextmanager
+def settings(spark, **values):
+    """Session settings for a block, names written with ``__`` for a dot."""
+    values = {f"spark.sql.{k.replace('__', '.')}": v for k, v in values.items()}
+    before = {k: spark.conf.get(k, None) for k in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def plan_text(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pagerank_rounds_move_only_deltas_and_spread_busy_sources(spark):
+    busy = [(0, k) for k in range(1, 400)] + [(k, 0) for k in range(1, 400, 7)]
+    e = edges_df(spark, busy)
+    with settings(spark, autoBroadcastJoinThreshold="-1", adaptive__autoBroadcastJoinThreshold="-1"):
+        links, vertices = stored_links(e, Scratch(spark, "test"), links_per_slot=50)
+        parts = links.where("vertexid = 0").select(F.spark_partition_id()).distinct().count()
+        assert parts > 2
+        plan = plan_text(received_deltas(links, vertices.withColumn("delta", F.lit(0.15)), 1e-4, 0.15)).split("\n")
+        links.unpersist()
+    # from the stored links up to their join there is no exchange
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    at = next(i for i, line in enumerate(plan) if "InMemoryTableScan" in line)
+    above, level = [], depth(plan[at])
+    for line in reversed(plan[:at]):
+        if depth(line) < level:
+            above.append(line)
+            level = depth(line)
+    join = next(i for i, line in enumerate(above) if "Join" in line)
+    assert not any("Exchange" in line for line in above[:join])
+
+    ranks, rounds = pagerank_with_rounds(e, links_per_slot=50)
+    want, want_rounds = brute_pagerank(busy)
+    assert rounds == want_rounds
+    assert all(abs(r - want[v]) < 1e-9 for v, r in ranks.collect())
+
+
+def test_busy_party_is_split_in_the_degree_joins(spark):
+    rng = random.Random(8)
+    pairs = [(0, k) for k in range(1, 60_000)] + [(rng.randrange(60_000), rng.randrange(60_000)) for _ in range(20_000)]
+    skew = {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive__autoBroadcastJoinThreshold": "-1",
+        "adaptive__coalescePartitions__enabled": "false",
+        "adaptive__advisoryPartitionSizeInBytes": "20k",
+        "adaptive__skewJoin__skewedPartitionThresholdInBytes": "20k",
+        "adaptive__skewJoin__skewedPartitionFactor": "1.5",
+    }
+    with settings(spark, **skew):
+        oriented = _oriented(edges_df(spark, pairs).repartition(16), Scratch(spark, "test"))
+        # run this very plan, so that its final form can be read
+        oriented._jdf.queryExecution().executedPlan().execute().count()
+        assert "skew=true" in plan_text(oriented)
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     rng = random.Random(5)
     pairs = [(rng.randrange(60), rng.randrange(60)) for _ in range(150)]

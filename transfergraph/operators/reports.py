@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transfergraph.session import Scratch
+
 # Relative standard deviation of the HyperLogLog++ distinct-party sketches.
 PARTY_COUNT_RSD = 0.005
 
@@ -169,15 +171,19 @@ def component_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     parties is one skewed key of that last join (split by AQE), never one
     task holding its members.
     """
-    pairs = before.select("vertexid", F.col("componentid").alias("beforeid")).join(
-        after.select("vertexid", F.col("componentid").alias("afterid")), "vertexid", "full"
+    scratch = Scratch(before.sparkSession, "component-changes")
+    pairs = scratch.table(
+        before.select("vertexid", F.col("componentid").alias("beforeid")).join(
+            after.select("vertexid", F.col("componentid").alias("afterid")), "vertexid", "full"
+        )
     )
     cells = pairs.groupBy("beforeid", "afterid").agg(F.count(F.lit(1)).alias("cell"))
     before_sizes = (
         cells.where(F.col("beforeid").isNotNull()).groupBy("beforeid").agg(F.sum("cell").alias("beforesize"))
     )
     after_sizes = cells.where(F.col("afterid").isNotNull()).groupBy("afterid").agg(F.sum("cell").alias("aftersize"))
-    changed = (
+    # written before the last join, so that Spark can split the rows of a giant component
+    changed = scratch.table(
         cells.join(before_sizes, "beforeid", "left")
         .join(after_sizes, "afterid", "left")
         .select(

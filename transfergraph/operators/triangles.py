@@ -20,10 +20,11 @@ from transfergraph.operators.graph import graph_vertices, simple_undirected
 from transfergraph.session import Scratch
 
 
-def _oriented(edges: DataFrame) -> DataFrame:
+def _oriented(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Simple undirected edges as ``(u, v)`` with ``(deg u, u) < (deg v, v)``."""
-    simple = simple_undirected(edges)
-    degree = (
+    simple = scratch.table(simple_undirected(edges))
+    # written before they are joined, so that Spark can split the rows of a busy account
+    degree = scratch.table(
         simple.select(F.explode(F.array("a", "b")).alias("vertexid"))
         .groupBy("vertexid")
         .agg(F.count(F.lit(1)).alias("degree"))
@@ -42,7 +43,7 @@ def closed_triangles(edges: DataFrame) -> DataFrame:
     """``(u, v, common)``: each oriented edge with the out-neighbours closing a triangle on it."""
     # written once: every later step reads the oriented edges and their neighbour sets
     scratch = Scratch(edges.sparkSession, "triangles")
-    out_sets = scratch.table(_oriented(edges).groupBy("u").agg(F.collect_list("v").alias("nu")))
+    out_sets = scratch.table(_oriented(edges, scratch).groupBy("u").agg(F.collect_list("v").alias("nu")))
     # a vertex with one out-neighbour starts no triangle
     per_edge = out_sets.where(F.size("nu") > 1).select("u", F.explode("nu").alias("v"), "nu")
     v_sets = out_sets.select(F.col("u").alias("v"), F.col("nu").alias("nv"))
