@@ -1,5 +1,8 @@
 """Result tables and the key-value export."""
 
+import socket
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +82,67 @@ def test_redis_command_encoding():
     assert encode_command("SELECT", "1") == b"*2\r\n$6\r\nSELECT\r\n$1\r\n1\r\n"
 
 
+def made_up_node(address, cluster):
+    """The client's end of a socket pair; a thread at the other end answers like a server of the cluster.
+
+    ``cluster`` maps addresses to ``(first slot, last slot, data)``; one address alone is a plain server.
+    """
+    client, server = socket.socketpair()
+
+    def bulk(value):
+        return b"$-1\r\n" if value is None else b"$%d\r\n%s\r\n" % (len(value), value.encode())
+
+    def answer(command, *args):
+        low, high, data = cluster[address]
+        if command == "CLUSTER":
+            if len(cluster) == 1:
+                return b"-ERR This instance has cluster support disabled\r\n"
+            # the listing is old: it gives every slot to the first node
+            first = min(cluster)
+            return b"*1\r\n*3\r\n:0\r\n:16383\r\n*2\r\n" + bulk(first[0]) + b":%d\r\n" % first[1]
+        if command == "SELECT":
+            return b"+OK\r\n"
+        slot = keyvalue.key_slot(args[0])
+        if not low <= slot <= high:
+            host, port = next(a for a, (lo, hi, _) in cluster.items() if lo <= slot <= hi)
+            return f"-MOVED {slot} {host}:{port}\r\n".encode()
+        if command == "SET":
+            data[args[0]] = args[1]
+            return b"+OK\r\n"
+        return bulk(data.get(args[0]))
+
+    def serve():
+        requests = keyvalue._ReplyReader(server)
+        try:
+            while True:
+                server.sendall(answer(*requests.read()))
+        except ConnectionError:
+            requests.close()
+            server.close()
+
+    threading.Thread(target=serve, daemon=True).start()
+    return client
+
+
+@pytest.mark.parametrize("nodes", [1, 3])
+def test_redis_keys_go_to_their_nodes(nodes):
+    step = -(-keyvalue.CLUSTER_SLOTS // nodes)
+    cluster = {("node", 7000 + i): (i * step, (i + 1) * step - 1, {}) for i in range(nodes)}
+    connection = keyvalue._RedisConnection("node", 7000, 1, lambda address: made_up_node(address, cluster))
+    pairs = {str(k * 7919 - 50_000): str(k) for k in range(40)}
+    connection.set_many(list(pairs.items()))
+    assert connection.get_many([*pairs, "absent"]) == [*pairs.values(), None]
+    connection.set_many([])
+    connection.close()
+    assert all(data for _, _, data in cluster.values())
+    assert {k: v for _, _, data in cluster.values() for k, v in data.items()} == pairs
+
+
+def test_cluster_slots_of_known_keys():
+    assert keyvalue.key_slot("123456789") == 0x31C3
+    assert keyvalue.key_slot("{user}.a") == keyvalue.key_slot("user") != keyvalue.key_slot("{}user")
+
+
 def test_store_from_conf(spark):
     spark.conf.set(keyvalue.STORE_CONF, "redis://cachehost:6380/1")
     try:

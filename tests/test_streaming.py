@@ -60,5 +60,7 @@ def test_streams_match_batch_across_restarts(spark, data_dir, tmp_path):
     want = dict(connected_components(graph_edges(batch_edges)).collect())
     got = dict(labels.collect())
     assert got == want
-    # labels only decrease as components merge
+    # labels only decrease as components merge, and a label is written once
     assert all(got[v] <= c for v, c in early.items())
+    written = spark.read.parquet(f"{out}/labels").select("vertexid", "componentid")
+    assert written.count() == written.distinct().count()

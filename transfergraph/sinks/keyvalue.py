@@ -10,29 +10,33 @@ deterministic values, so a retried task or a rerun leaves the same store.
 A store is a small picklable description (the executors rebuild the
 connection from it):
 
-* :class:`RedisStore` speaks the Redis protocol (``SELECT`` then pipelined
-  ``SET``; read-back with ``MGET``) to one server.
-* :class:`FolderStore` keeps upserts as JSON-lines batch files in a shared
+* :class:`RedisStore` speaks the Redis protocol (pipelined ``SET`` and ``GET``)
+  to one server or to a cluster, where every key goes to the node that owns it.
+* :class:`FolderStore` keeps upserts as JSON-lines files, one per task, in a shared
   folder and resolves each key to its latest write.  It stands in for the
   server where none is reachable, e.g. in tests and local runs.
 """
 
 from __future__ import annotations
 
+import binascii
 import json
 import socket
 import time
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transfergraph.session import warehouse_dir
+from transfergraph.session import require_shared, warehouse_dir
 
 DEFAULT_BATCH = 1000
 STORE_CONF = "transfergraph.lookup.store"
+CLUSTER_SLOTS = 16384
+MAX_REDIRECTS = 5
 
 
 class KeyValueConnection:
@@ -66,6 +70,20 @@ def encode_command(*args: str | bytes) -> bytes:
     return b"".join(out)
 
 
+def key_slot(key: str) -> int:
+    """Cluster slot of a key: CRC-16 of the key, or of the part in its first non-empty braces."""
+    data = key.encode("utf-8")
+    start = data.find(b"{")
+    end = data.find(b"}", start + 1)
+    if start >= 0 and end > start + 1:
+        data = data[start + 1 : end]
+    return binascii.crc_hqx(data, 0) % CLUSTER_SLOTS
+
+
+class StoreError(RuntimeError):
+    """An error reply of the server."""
+
+
 class _ReplyReader:
     def __init__(self, sock: socket.socket):
         self._file = sock.makefile("rb")
@@ -78,7 +96,7 @@ class _ReplyReader:
         if kind == b"+":
             return rest.decode()
         if kind == b"-":
-            raise RuntimeError(f"key-value store error: {rest.decode()}")
+            return StoreError(rest.decode())
         if kind == b":":
             return int(rest)
         if kind == b"$":
@@ -95,32 +113,83 @@ class _ReplyReader:
         self._file.close()
 
 
+class _Node:
+    def __init__(self, sock: socket.socket):
+        self._sock = sock
+        self._replies = _ReplyReader(sock)
+
+    def call(self, *commands: bytes) -> list:
+        """Send all commands at once and return their replies, error replies included."""
+        self._sock.sendall(b"".join(commands))
+        return [self._replies.read() for _ in commands]
+
+    def close(self):
+        try:
+            self._replies.close()
+        finally:
+            self._sock.close()
+
+
 class _RedisConnection(KeyValueConnection):
-    def __init__(self, host: str, port: int, db: int, timeout: float):
-        self._sock = socket.create_connection((host, port), timeout=timeout)
-        self._reader = _ReplyReader(self._sock)
-        if db:
-            self._sock.sendall(encode_command("SELECT", str(db)))
-            self._reader.read()
+    def __init__(self, host: str, port: int, db: int, open_socket: Callable[[tuple[str, int]], socket.socket]):
+        self._open = open_socket
+        self._first = (host, port)
+        self._nodes: dict[tuple[str, int], _Node] = {}
+        self._owners = [self._first] * CLUSTER_SLOTS
+        ranges = self._node(self._first).call(encode_command("CLUSTER", "SLOTS"))[0]
+        if not isinstance(ranges, StoreError):
+            for start, end, master, *_ in ranges:
+                # a node that does not know its own name leaves it out
+                self._owners[start : end + 1] = [(master[0] or host, master[1])] * (end + 1 - start)
+        elif db:
+            self._checked(self._node(self._first).call(encode_command("SELECT", str(db)))[0])
+
+    def _node(self, address: tuple[str, int]) -> _Node:
+        if address not in self._nodes:
+            self._nodes[address] = _Node(self._open(address))
+        return self._nodes[address]
+
+    @staticmethod
+    def _checked(reply):
+        if isinstance(reply, StoreError):
+            raise RuntimeError(f"key-value store error: {reply}")
+        return reply
+
+    def _redirected(self, reply, command: bytes):
+        """The final reply to a command, after following the moves of its slot to other nodes."""
+        for _ in range(MAX_REDIRECTS):
+            kind, *where = str(reply).split() if isinstance(reply, StoreError) else [""]
+            if kind not in ("MOVED", "ASK"):
+                break
+            host, _, port = where[1].rpartition(":")
+            address = (host or self._first[0], int(port))
+            if kind == "MOVED":
+                self._owners[int(where[0])] = address
+                reply = self._node(address).call(command)[0]
+            else:
+                reply = self._node(address).call(encode_command("ASKING"), command)[1]
+        return self._checked(reply)
+
+    def _call_by_key(self, keys: list[str], commands: list[bytes]) -> list:
+        """Replies to one command per key, each from the node that owns the key."""
+        places = defaultdict(list)
+        for place, key in enumerate(keys):
+            places[self._owners[key_slot(key)]].append(place)
+        replies = [None] * len(keys)
+        for address, mine in places.items():
+            for place, reply in zip(mine, self._node(address).call(*[commands[i] for i in mine]), strict=True):
+                replies[place] = reply
+        return [self._redirected(reply, command) for reply, command in zip(replies, commands, strict=True)]
 
     def set_many(self, pairs):
-        if not pairs:
-            return
-        self._sock.sendall(b"".join(encode_command("SET", k, v) for k, v in pairs))
-        for _ in pairs:
-            self._reader.read()
+        self._call_by_key([k for k, _ in pairs], [encode_command("SET", k, v) for k, v in pairs])
 
     def get_many(self, keys: list[str]) -> list[str | None]:
-        if not keys:
-            return []
-        self._sock.sendall(encode_command("MGET", *keys))
-        return self._reader.read()
+        return self._call_by_key(keys, [encode_command("GET", k) for k in keys])
 
     def close(self):
-        try:
-            self._reader.close()
-        finally:
-            self._sock.close()
+        while self._nodes:
+            self._nodes.popitem()[1].close()
 
 
 class RedisStore(KeyValueStore):
@@ -128,7 +197,8 @@ class RedisStore(KeyValueStore):
         self.host, self.port, self.db, self.timeout = host, port, db, timeout
 
     def connect(self, run_stamp: int) -> _RedisConnection:
-        return _RedisConnection(self.host, self.port, self.db, self.timeout)
+        open_socket = lambda address: socket.create_connection(address, timeout=self.timeout)
+        return _RedisConnection(self.host, self.port, self.db, open_socket)
 
     def read(self, spark, keys):
         store = self
@@ -150,27 +220,30 @@ class RedisStore(KeyValueStore):
 
 
 class _FolderConnection(KeyValueConnection):
+    """Writes one file, which readers see once it is closed."""
+
     def __init__(self, path: str, run_stamp: int):
         self._path, self._stamp = path, run_stamp
-        self._fs = None
+        self._out = None
 
     def set_many(self, pairs):
         if not pairs:
             return
-        import pyarrow.fs as pafs
+        if self._out is None:
+            import pyarrow.fs as pafs
 
-        if self._fs is None:
-            self._fs, self._root = pafs.FileSystem.from_uri(self._path)
-            self._fs.create_dir(self._root, recursive=True)
-        name = f"{self._root}/batch-{self._stamp:020d}-{uuid.uuid4().hex}.json"
+            self._fs, root = pafs.FileSystem.from_uri(self._path)
+            self._fs.create_dir(root, recursive=True)
+            self._name = f"{root}/batch-{self._stamp:020d}-{uuid.uuid4().hex}.json"
+            self._out = self._fs.open_output_stream(f"{self._name}.inprogress")
         body = "".join(json.dumps({"key": k, "value": v, "stamp": self._stamp}) + "\n" for k, v in pairs)
-        tmp = name + ".inprogress"
-        with self._fs.open_output_stream(tmp) as out:
-            out.write(body.encode("utf-8"))
-        self._fs.move(tmp, name)
+        self._out.write(body.encode("utf-8"))
 
     def close(self):
-        self._fs = None
+        if self._out is not None:
+            self._out.close()
+            self._fs.move(f"{self._name}.inprogress", self._name)
+            self._out = None
 
 
 class FolderStore(KeyValueStore):
@@ -199,7 +272,8 @@ class FolderStore(KeyValueStore):
 def store_from_conf(spark: SparkSession) -> KeyValueStore:
     """Store named by ``transfergraph.lookup.store``: ``redis://host:port/db`` or a folder.
 
-    Without the setting, a folder beside the session's warehouse is used.
+    Without the setting, a folder beside the session's warehouse is used; on a
+    cluster it is an error if that is a machine-local one.
     """
     target = spark.conf.get(STORE_CONF, None)
     if target and target.startswith("redis://"):
@@ -207,7 +281,7 @@ def store_from_conf(spark: SparkSession) -> KeyValueStore:
         hostport, _, db = rest.partition("/")
         host, _, port = hostport.partition(":")
         return RedisStore(host or "localhost", int(port or 6379), int(db or 1))
-    return FolderStore(target or f"{warehouse_dir(spark)}/componentlookup")
+    return FolderStore(target or require_shared(spark, f"{warehouse_dir(spark)}/componentlookup", STORE_CONF))
 
 
 def upsert_pairs(pairs: DataFrame, store: KeyValueStore, batch_size: int = DEFAULT_BATCH) -> int:

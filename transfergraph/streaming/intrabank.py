@@ -10,10 +10,11 @@ micro-batch leaves its sink unchanged:
 * :func:`stream_vertex_merge` merges each batch's vertex rows into a vertex
   table, inserting only rows not already present (an anti-join on all four
   columns with nulls equal), so replays and batch boundaries change nothing.
-* :func:`stream_component_labels` keeps a versioned label table: each batch
+* :func:`stream_component_labels` keeps a table of label changes: each batch
   links its new edges to the current labels of the parties they touch, finds
-  the merged components of that small graph, and relabels only the affected
-  components.  Labels only ever decrease, since components only merge.
+  the merged components of that small graph, and writes new labels for the
+  parties of the affected components only.  Labels only ever decrease, since
+  components only merge, so a party's current label is its smallest one.
 
 Each function runs the stream until the files present have been processed
 (``availableNow``) and returns the sink as a batch DataFrame; pass
@@ -37,7 +38,7 @@ from transfergraph.operators.transfers import (
     valid_edges,
     valid_vertices,
 )
-from transfergraph.session import cut_lineage
+from transfergraph.session import Scratch
 from transfergraph.sources.channels import INTRABANK, bind_schema, fill_defaults
 
 VERTEX_DDL = "vertexid bigint, vertexhasaccount int, vertexaccountnumber bigint, vertexname string"
@@ -127,14 +128,11 @@ def stream_vertex_merge(
 
 
 def latest_labels(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """The newest complete label version (optionally the newest before a batch id)."""
+    """The current label of every party (optionally as it was before a batch id)."""
     labels = _read_or_empty(spark, table, LABEL_DDL)
     if before is not None:
         labels = labels.where(F.col("batch") < before)
-    newest = labels.agg(F.max("batch").alias("batch")).first()["batch"]
-    if newest is None:
-        return spark.createDataFrame([], "vertexid bigint, componentid bigint")
-    return labels.where(F.col("batch") == newest).select("vertexid", "componentid")
+    return labels.groupBy("vertexid").agg(F.min("componentid").alias("componentid"))
 
 
 def stream_component_labels(
@@ -152,6 +150,7 @@ def stream_component_labels(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        scratch = Scratch(session, "stream-labels")
         current = latest_labels(session, table, before=batch_id)
         new_edges = batch.select("sourceid", "targetid").distinct().persist()
         touched = new_edges.select(F.explode(F.array("sourceid", "targetid")).alias("vertexid")).distinct()
@@ -159,21 +158,22 @@ def stream_component_labels(
         anchors = current.join(touched, "vertexid").select(
             F.col("vertexid").alias("sourceid"), F.col("componentid").alias("targetid")
         )
-        merged = connected_components(new_edges.unionByName(anchors))
-        relabel = merged.select(F.col("vertexid").alias("componentid"), F.col("componentid").alias("merged"))
-        kept = current.join(relabel, "componentid", "left").select(
-            "vertexid", F.coalesce(F.col("merged"), F.col("componentid")).alias("componentid")
+        merged = scratch.table(connected_components(scratch.table(new_edges.unionByName(anchors))))
+        moved = merged.where(F.col("vertexid") != F.col("componentid")).select(
+            F.col("vertexid").alias("componentid"), F.col("componentid").alias("merged")
         )
+        relabelled = current.join(moved, "componentid").select("vertexid", F.col("merged").alias("componentid"))
         added = merged.join(current, "vertexid", "left_anti")
-        # materialise first: the new version is written into the table it was read from
+        # materialise first: the changes are written into the table they were derived from
+        changes = scratch.table(relabelled.unionByName(added))
         (
-            cut_lineage(kept.unionByName(added))
-            .withColumn("batch", F.lit(batch_id).cast("bigint"))
+            changes.withColumn("batch", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
             .parquet(table)
         )
+        scratch.drop(*[frame for frame, _ in scratch.saved])
         new_edges.unpersist()
 
     writer = edges.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
