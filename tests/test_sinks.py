@@ -139,7 +139,20 @@ def test_redis_keys_go_to_their_nodes(nodes):
 
 
 def test_cluster_slots_of_known_keys():
-    assert keyvalue.key_slot("123456789") == 0x31C3
+    known = {"1": 9842, "-1": 5832, "123456789": 12739, "-7477632427391525529": 10525}
+    assert {key: keyvalue.key_slot(key) for key in known} == known
+    assert [keyvalue.node_of_slot(s, 3) for s in (0, 5460, 5461, 10922, 10923, 16383)] == [0, 0, 1, 1, 2, 2]
+
+
+def test_each_node_holds_its_own_keys(spark, tmp_path):
+    store = keyvalue.NodeStores([FolderStore(str(tmp_path / str(n))) for n in range(3)])
+    pairs = spark.createDataFrame([("1", "a"), ("-1", "b"), ("123456789", "c")], "key string, value string")
+    for _ in range(2):
+        rows = keyvalue.export_lookup(pairs, store, batch_size=2).collect()
+        assert sorted(map(tuple, rows)) == [("-1", "b", 5832, 2), ("1", "a", 9842, 2), ("123456789", "c", 12739, 3)]
+
+
+def test_keys_with_braces():
     assert keyvalue.key_slot("{user}.a") == keyvalue.key_slot("user") != keyvalue.key_slot("{}user")
 
 

@@ -17,6 +17,7 @@ from transfergraph.operators import components as cc
 from transfergraph.operators import quality, reports, triangles
 from transfergraph.operators.graph import graph_edges as to_graph_edges
 from transfergraph.operators.graph import graph_vertices as to_graph_vertices
+from transfergraph.operators import deliveries, split_parties
 from transfergraph.operators.identity import INTRABANK_RECEIVER, INTRABANK_SENDER, resolve_party
 from transfergraph.operators.other_channels import RESOLVED_OTHER_CHANNELS
 from transfergraph.operators.pagerank import pagerank_with_rounds
@@ -49,7 +50,7 @@ from transfergraph.session import checkpoint_root, cut_lineage
 from transfergraph.streaming import intrabank as streams
 from transfergraph.sinks import tables
 from transfergraph.sinks.keyvalue import export_lookup as upsert_lookup
-from transfergraph.sinks.keyvalue import store_from_conf
+from transfergraph.sinks.keyvalue import FolderStore, NodeStores, store_from_conf
 from transfergraph.sources.channels import (
     ALL_CHANNELS,
     CHEQUE,
@@ -475,6 +476,55 @@ def prepare_graph(spark: SparkSession, feed_dir: str) -> DataFrame:
     ).edges
 
 
+def prepare_all_channels(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One graph of all seven channels, saved as tables ``bankedge`` and ``bankvertex``."""
+    others = [(feed_path(feed_dir, rule.channel), rule) for rule in RESOLVED_OTHER_CHANNELS]
+    return run_prepare(
+        spark, feed_path(feed_dir, INTRABANK), feed_path(feed_dir, KASOUTGOING), "bankedge", "bankvertex", others
+    ).edges
+
+
+def export_lookup_to_nodes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Upsert the component lookup into three folder stores that share the key slots, and read it back."""
+    home = f"{checkpoint_root(spark)}/lookupnodes"
+    return upsert_lookup(component_lookup(spark, feed_dir), NodeStores([FolderStore(f"{home}/{n}") for n in (1, 2, 3)]))
+
+
+# ---------------------------------------------------------- daily deliveries
+
+
+CLEARING_ACCOUNT = 1000001
+
+
+def _daily_edges(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Edges of the latest versions, after merging all deliveries into table ``dailytransfer``."""
+    delivered = deliveries.delivered_versions(load_channel(spark, feed_dir, deliveries.INTRABANK_DAILY))
+    # the feed holds every delivery, so the saved table is built anew and a rerun replaces partial output
+    merged = deliveries.merge_versions(delivered)
+    return keep_valid_edges(tables.save_daily_transfers(merged))
+
+
+def merge_daily_edges(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The edge table after all daily deliveries, each transfer in its latest version."""
+    return _daily_edges(spark, feed_dir).drop("transfertime")
+
+
+def trace_clearing_funds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every party that funds of the clearing account could have reached, with the earliest time."""
+    return deliveries.trace_funds(_daily_edges(spark, feed_dir), CLEARING_ACCOUNT)
+
+
+def link_split_parties(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Graph vertices that are one party under its account number and its tax or identity number."""
+    intrabank = [("senderaccountnumber", "sendertaxnumber"), ("receiveraccountnumber", "receivertaxnumber")]
+    cash_desk = [("senderaccountnumber", "senderidentitynumber"), ("receiveraccountnumber", "receiveridentitynumber")]
+    pairs = [
+        split_parties.identifier_pairs(load_intrabank(spark, feed_dir), intrabank),
+        split_parties.identifier_pairs(load_kasoutgoing(spark, feed_dir), cash_desk),
+    ]
+    return split_parties.link_split_parties(graph_vertices(spark, feed_dir), pairs)
+
+
 def analyze_saved_graph(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Analysis of the saved edge table, preparing it first from the feeds."""
     run_prepare(spark, feed_path(feed_dir, INTRABANK), feed_path(feed_dir, KASOUTGOING))

@@ -6,17 +6,17 @@ channel names its parties by the same tiers and the same shared id namespace
 as the resolved channels (accounts first, then tax or identity numbers, then
 names), so a customer seen in several channels becomes one party.  Customer
 numbers are not used as identifiers: they live in another number space than
-accounts and would collide with account-based ids.
+accounts and would collide with account-based ids.  No channel here has a gate:
+rows of every state and status count.
 """
 
 from __future__ import annotations
 
-from transfergraph.operators.identity import PartyRule, payment_state_gate
+from transfergraph.operators.identity import PartyRule
 from transfergraph.operators.transfers import Projection
 from transfergraph.sources.channels import CHEQUE, INCOMINGGOLD, KASINCOMING, MONEYGRAM, OUTGOINGGOLD
 
 # Cash paid in to a customer's account: the credited account is the receiver.
-# State codes are shared with the outgoing cash desk, so the same state gate applies.
 KASINCOMING_RESOLVED = Projection(
     KASINCOMING,
     PartyRule(None, ("senderaccountnumber", "senderidentitynumber"), "sendername"),
@@ -26,7 +26,6 @@ KASINCOMING_RESOLVED = Projection(
         "receivername",
         records_account=True,
     ),
-    payment_state_gate,
 )
 
 # Gold sent from a customer account to a named receiver.

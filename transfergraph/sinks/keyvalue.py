@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transfergraph.operators.transfers import union_all
 from transfergraph.session import require_shared, warehouse_dir
 
 DEFAULT_BATCH = 1000
@@ -269,6 +270,56 @@ class FolderStore(KeyValueStore):
         return latest.join(keys.select("key").distinct(), "key", "left_semi")
 
 
+class _NodesConnection(KeyValueConnection):
+    def __init__(self, nodes: list[KeyValueStore], run_stamp: int):
+        self._nodes, self._stamp = nodes, run_stamp
+        self._open: dict[int, KeyValueConnection] = {}
+
+    def set_many(self, pairs):
+        mine = defaultdict(list)
+        for key, value in pairs:
+            mine[node_of_slot(key_slot(key), len(self._nodes))].append((key, value))
+        for node, part in mine.items():
+            if node not in self._open:
+                self._open[node] = self._nodes[node].connect(self._stamp)
+            self._open[node].set_many(part)
+
+    def close(self):
+        errors = []
+        while self._open:
+            try:
+                self._open.popitem()[1].close()
+            except Exception as error:  # the other connections are closed all the same
+                errors.append(error)
+        if errors:
+            raise errors[0]
+
+
+def node_of_slot(slot: int, nodes: int) -> int:
+    """Which of several nodes, from 0, owns a slot when they share the slots evenly."""
+    return next(n for n in range(nodes) if slot < round((n + 1) * CLUSTER_SLOTS / nodes))
+
+
+class NodeStores(KeyValueStore):
+    """Several stores that share the slots evenly; each key lives in the one that owns its slot."""
+
+    def __init__(self, nodes: list[KeyValueStore]):
+        self.nodes = nodes
+
+    def connect(self, run_stamp: int) -> _NodesConnection:
+        return _NodesConnection(self.nodes, run_stamp)
+
+    def read(self, spark, keys):
+        """``(key, value, slot, node)`` as stored; nodes count from 1."""
+
+        @F.pandas_udf("int")
+        def slot(keys: pd.Series) -> pd.Series:
+            return keys.map(key_slot).astype("int32")
+
+        held = [n.read(spark, keys).withColumn("node", F.lit(i)) for i, n in enumerate(self.nodes, 1)]
+        return union_all(held).select("key", "value", slot("key").alias("slot"), "node")
+
+
 def store_from_conf(spark: SparkSession) -> KeyValueStore:
     """Store named by ``transfergraph.lookup.store``: ``redis://host:port/db`` or a folder.
 

@@ -17,6 +17,7 @@ _log = logging.getLogger(__name__)
 
 EDGE_TABLE_DDL = "sourceid bigint, targetid bigint, weight double, resource string, resourceid bigint"
 VERTEX_TABLE_DDL = "vertexid bigint, vertexhasaccount int, vertexaccountnumber bigint, vertexname string"
+DAILY_TABLE_DDL = f"{EDGE_TABLE_DDL}, isactive int, transfertime timestamp, deliveryno bigint"
 COMPONENT_TABLE_DDL = "vertexid bigint, componentid bigint"
 RANK_TABLE_DDL = "vertexid bigint, rank double"
 HUB_TABLE_DDL = "vertexid bigint, triangles int"
@@ -66,6 +67,10 @@ def save_vertices(vertices: DataFrame, name: str = "graphvertex", location: str
     return overwrite_table(vertices, name, VERTEX_TABLE_DDL, location)
 
 
+def save_daily_transfers(versions: DataFrame, name: str = "dailytransfer", location: str | None = None) -> DataFrame:
+    return overwrite_table(versions, name, DAILY_TABLE_DDL, location)
+
+
 def save_components(components: DataFrame, name: str = "cc", location: str | None = None) -> DataFrame:
     return overwrite_table(components, name, COMPONENT_TABLE_DDL, location)
 
