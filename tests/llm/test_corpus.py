@@ -42,6 +42,12 @@ def test_packing_round_trip(spark, vocabulary):
     assert packing.pack(docs.limit(0), vocabulary).count() == 0
 
 
+def test_packing_keeps_large_ids_beside_null_ones(spark, vocabulary):
+    rows = [((1 << 62) + 1, "red"), (None, "blue"), ((1 << 62) + 2, None)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1), vocabulary)
+    assert {r["doc_id"] for r in pieces.collect()} == {r[0] for r in rows}
+
+
 def test_source_targets_share_the_excess(spark):
     sizes = [("a", 100), ("b", 1000), ("c", 1000), ("d", 900), (None, 0)]
     got = {r["source"]: r["target"] for r in source_mix.source_targets(spark.createDataFrame(sizes, "source string, size bigint")).collect()}

@@ -201,8 +201,7 @@ def _merge_remainders(window: int):
                 room = max(0, room - len(ids))
             packer.emit(taken)
             rest = later
-        out = pd.DataFrame([r[:7] for r in packer.taken_rows()], columns=COLUMNS)
-        return out.astype({"doc_id": "Int64"})
+        return pd.DataFrame([r[:7] for r in packer.taken_rows()], columns=COLUMNS, dtype=object).astype("Int64")
 
     return run
 
@@ -224,7 +223,9 @@ def pack(docs: DataFrame, tokenizer_json: str, window: int = WINDOW, open_window
         )
     )
     merged = (
+        # as text, since pandas turns whole numbers beside nulls into inexact ones
         pieces.where(F.col("part").isNotNull())
+        .withColumn("doc_id", F.col("doc_id").cast("string"))
         .groupBy(F.floor(F.col("part") / MERGED_PARTITIONS))
         .applyInPandas(_merge_remainders(window), ", ".join(f"{c} bigint" for c in COLUMNS))
     )
