@@ -15,9 +15,11 @@ so the ids of a word are kept and used again.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,10 +36,13 @@ END_ID = 1
 OPEN_WINDOWS = 32
 # Partitions whose remainders are merged together: at most this many times one window of ids in a task.
 MERGED_PARTITIONS = 64
-CACHE_WORDS = 150_000
+# Words kept per generation; there are two, so that frequent words outlast rare ones.
+CACHE_WORDS = 75_000
 # Sequence ids: the upper bits name the partition or the group of partitions, the lower ones count.
 SEQUENCE_BITS = 40
 _MARKS = b".,;:!?"
+# How the tokenizer splits a lower-case ASCII word without apostrophes: letters together, digits one by one, marks together.
+_UNITS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
 
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
@@ -56,25 +61,33 @@ def _byte_letters() -> dict[int, str]:
 class WordEncoder:
     """Token ids of texts, with the ids of known words kept.
 
-    Most of the time of an encoding goes into splitting the text.  A word of
-    Latin letters alone is one unit of that splitting, so it goes straight to the merges.
+    Most of the time of an encoding goes into splitting the text.  Words of
+    plain ASCII are split here, and a word of Latin letters alone is one unit,
+    so these go straight to the merges.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merges = self.tokenizer.model
         self.letters = _byte_letters()
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _word(self, word: bytes) -> bytes:
         """Little-endian ids of a word; a closing mark after a letter or digit is a unit of its own."""
-        stem = word.rstrip(_MARKS)
         text = word.decode()
         lowered = text.lower()
+        if word.isascii() and text.isprintable() and b"'" not in word and b"<|" not in word:
+            units = _UNITS.findall(word.lower())
+            if len(units) > 1:
+                return b"".join([self._known(u) for u in units])
+            ids = [u.id for u in self.merges.tokenize(lowered)]
+            return struct.pack(f"<{len(ids)}I", *ids)
+        stem = word.rstrip(_MARKS)
         if len(stem) not in (0, len(word)) and stem.decode()[-1].isalnum():
             return self._known(stem) + self._known(word[len(stem) :])
         if lowered.isalpha() and max(lowered) < "\u0250":
-            units = self.tokenizer.model.tokenize("".join([self.letters[b] for b in lowered.encode()]))
-            ids = [u.id for u in units]
+            ids = [u.id for u in self.merges.tokenize("".join([self.letters[b] for b in lowered.encode()]))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -82,23 +95,32 @@ class WordEncoder:
     def _known(self, word: bytes) -> bytes:
         ids = self.known.get(word)
         if ids is None:
-            ids = self.known[word] = self._word(word)
+            ids = self.older.get(word)
+            if ids is None:
+                ids = self._word(word)
+            self.known[word] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole text, then the end id."""
         if len(self.known) > CACHE_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         raw = (text or "").encode()
         # the tokenizer lower-cases all but its special tokens
         words = (raw if b"<|" in raw else raw.lower()).split()
         known = self.known
         for word in words:
             if word not in known:
-                known[word] = self._word(word)
+                self._known(word)
         return np.frombuffer(b"".join([known[w] for w in words]) + np.array([END_ID], "<u4").tobytes(), dtype="<u4")
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker, which serves one task after the other."""
+    return WordEncoder(tokenizer_json)
+
+
 class Packer:
     """Open windows of one partition, and the rows of the finished ones."""
 
@@ -159,7 +181,7 @@ class Packer:
 def _pack_partition(tokenizer_json, window: int, open_windows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        encoder = WordEncoder(tokenizer_json.value)
+        encoder = word_encoder(tokenizer_json.value)
         packer = Packer(part << SEQUENCE_BITS, window, open_windows)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
