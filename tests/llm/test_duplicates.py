@@ -118,7 +118,7 @@ def brute_repeats(texts):
     return out
 
 
-def test_repeated_spans(spark, texts, monkeypatch):
+def test_repeated_spans(spark, texts):
     docs = made_up_docs(spark, [*texts, "x" * 99, "head " + (texts[3] or "") * 3 + " end"]).repartition(3)
     want = brute_repeats([*texts, "x" * 99, "head " + (texts[3] or "") * 3 + " end"])
     rows = repeated_spans.remove_repeats(docs).collect()
@@ -127,6 +127,21 @@ def test_repeated_spans(spark, texts, monkeypatch):
     assert all(sum(s["length"] for s in r["removed"]) == r["n_removed"] for r in rows)
 
 
+def test_crowded_passages_are_sliced_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "SLICE_STRETCHES", 3)
+    rng = random.Random(4)
+    passage = "".join(rng.choices("abcdefgh ", k=180))
+    # one passage in ever new surroundings, of which some agree on one side
+    sides = ["".join(rng.choices("klmnop ", k=90)) for _ in range(12)]
+    texts = [rng.choice(sides) + passage[rng.randint(0, 40) :] + rng.choice(sides) for _ in range(60)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        rows = repeated_spans.remove_repeats(made_up_docs(spark, texts).repartition(3)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r["doc_id"]: tuple(r)[1:5] for r in rows} == brute_repeats(texts)
+
+
 def test_vector_links(spark):
     random_state = np.random.default_rng(5)
     base = random_state.standard_normal((60, 16))

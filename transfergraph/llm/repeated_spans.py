@@ -15,7 +15,10 @@ judged alone.
 2. Whole copies of a stretch are combined, first within each task, then per
    minimizer: all but the first are repeats.
 3. Stretches that share a minimizer but differ, as at the edges of a copied
-   passage, are fetched as text.  Their suffixes are sorted and matched.
+   passage, are fetched as text.  Their suffixes are sorted and matched.  A
+   minimizer with very many of them, as in a passage that a third of all documents
+   quote, is cut into slices; what is new in its slice is then compared
+   with the other slices by digest.
 4. The repeated windows are gathered per document and cut out.
 
 Documents are told apart by id and a hash of the text.  Rows that repeat both
@@ -31,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfergraph.llm.groups import complete_groups
@@ -41,6 +44,8 @@ WIDTH = 100
 GRAM = 24
 # Bytes hashed at once; longer texts are cut into overlapping blocks.
 BLOCK = 1 << 18
+# Differing stretches of one minimizer whose suffixes are sorted together.
+SLICE_STRETCHES = 4096
 _PLACE = np.uint64((1 << 20) - 1)
 # A place is a 23-bit text tag and the start of the window in its text.
 START_BITS = 40
@@ -149,25 +154,32 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _compare_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeats as they are, later copies as repeats (``n`` negative), and stretches whose minimizer has others."""
-    for rows in complete_groups(batches, "key"):
-        key, total, doc, place, n = (rows[c].to_numpy() for c in _ROWS)
-        known = n < 0
-        done = [(doc[known], place[known], -n[known])]
-        key, total, doc, place, n = (c[~known] for c in (key, total, doc, place, n))
-        order, later = _later_copies(key, total, doc, place)
-        again = order[later]
-        done.append((doc[again], place[again], n[again]))
-        d, p, m = _joined_runs(*(np.concatenate(c) for c in zip(*done, strict=True)))
-        order = order[~later]
-        same = key[order][1:] == key[order][:-1]
-        order = order[np.concatenate([same, [False]])[: len(order)] | np.concatenate([[False], same])[: len(order)]]
+    """Repeats as they are, later copies as repeats (``n`` negative), and stretches whose minimizer has others.
+
+    Rows come sorted by all columns, so one row is all that is kept between
+    batches: the first copy of the latest stretch, and whether it is already out.
+    """
+    latest, out = np.empty((0, len(_ROWS)), np.int64), False
+    for batch in batches:
+        rows = batch[_ROWS].to_numpy(np.int64)
+        known = rows[rows[:, 4] < 0] * [1, 1, 1, 1, -1]
+        rows = np.concatenate([latest, rows[rows[:, 4] >= 0]])
+        first = np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)])[: len(rows)]
+        doc, place, n = _joined_runs(*np.concatenate([known, rows[~first]])[:, 2:].T)
+        stretch = rows[first]
+        same = stretch[1:, 0] == stretch[:-1, 0]
+        shared = (np.concatenate([same, [False]]) | np.concatenate([[False], same]))[: len(stretch)]
+        if len(stretch):
+            shared[0] |= out
+            new = np.arange(len(stretch)) >= int(out)
+            latest, out = stretch[-1:], bool(shared[-1])
+            stretch = stretch[shared & new]
         yield pd.DataFrame(
             {
-                "key": np.concatenate([key[order], np.zeros(len(d), np.int64)]),
-                "doc": np.concatenate([doc[order], d]),
-                "place": np.concatenate([place[order], p]),
-                "n": np.concatenate([n[order], -m]),
+                "key": np.concatenate([stretch[:, 0], np.zeros(len(doc), np.int64)]),
+                "doc": np.concatenate([stretch[:, 2], doc]),
+                "place": np.concatenate([stretch[:, 3], place]),
+                "n": np.concatenate([stretch[:, 4], -n]),
             }
         )
 
@@ -180,11 +192,11 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc, text = doc.as_py(), text.as_py()
             for a in asked.as_py():
                 start = a["place"] & ((1 << START_BITS) - 1)
-                rows.append((a["key"], doc, a["place"], text[start : start + a["n"] + WIDTH - 1]))
-        columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                rows.append((a["task"], a["sliced"], doc, a["place"], text[start : start + a["n"] + WIDTH - 1]))
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        types = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["key", "doc", "place", "text"]
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["task", "sliced", "doc", "place", "text"]
         )
 
 
@@ -215,18 +227,23 @@ def earlier_matches(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _match_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in complete_groups(batches, "key"):
+    """Repeated windows, and the digests of the others where further slices may hold their copies."""
+    for rows in complete_groups(batches, "task"):
         rows = rows.sort_values(["doc", "place"])
         lengths = rows["text"].map(len).to_numpy()
         ends = np.cumsum(lengths)
         windows = lengths - WIDTH + 1
         row = np.repeat(np.arange(len(rows)), windows)
         within = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-        data = np.frombuffer(b"".join(rows["text"]), dtype=np.uint8)
-        again = earlier_matches(data, (ends - lengths)[row] + within)
-        doc, place = rows["doc"].to_numpy()[row[again]], rows["place"].to_numpy()[row[again]] + within[again]
-        d, p, m = _joined_runs(doc, place, np.ones(len(doc), np.int64))
-        yield pd.DataFrame({"doc": d, "place": p, "n": m})
+        text = b"".join(rows["text"])
+        at = (ends - lengths)[row] + within
+        again = earlier_matches(np.frombuffer(text, dtype=np.uint8), at)
+        doc, place = rows["doc"].to_numpy()[row], rows["place"].to_numpy()[row] + within
+        d, p, m = _joined_runs(doc[again], place[again], np.ones(again.sum(), np.int64))
+        yield pd.DataFrame({"doc": d, "place": p, "n": m, "window": None})
+        left = ~again & rows["sliced"].to_numpy(bool)[row]
+        digests = [hashlib.md5(text[i : i + WIDTH]).digest() for i in at[left].tolist()]
+        yield pd.DataFrame({"doc": doc[left], "place": place[left], "n": 1, "window": digests})
 
 
 _RESULT = pa.schema(
@@ -296,26 +313,39 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
         read.select("doc", "tag", "text")
         .mapInArrow(_find_stretches, _ROWS_DDL)
         .repartition("key")
-        .sortWithinPartitions("key")
+        .sortWithinPartitions("key", "total", "doc", "place")
         .mapInPandas(_compare_stretches, "key bigint, doc bigint, place bigint, n bigint")
     )
+    differing = judged.where(F.col("n") > 0)
+    crowded = scratch.table(
+        differing.groupBy("key")
+        .count()
+        .where(F.col("count") > SLICE_STRETCHES)
+        .select("key", F.ceil(F.col("count") / SLICE_STRETCHES).alias("slices"))
+    )
+    sliced = F.col("slices").isNotNull()
+    task = F.when(sliced, F.xxhash64("key", F.pmod(F.xxhash64("doc", "place"), "slices"))).otherwise(F.col("key"))
     asked = (
-        judged.where(F.col("n") > 0)
+        differing.join(crowded, "key", "left")
         .groupBy("doc", tag.alias("tag"))
-        .agg(F.collect_set(F.struct("key", "place", "n")).alias("asked"))
+        .agg(F.collect_set(F.struct(task.alias("task"), sliced.alias("sliced"), "place", "n")).alias("asked"))
     )
     matched = scratch.table(
         read.dropDuplicates(["doc", "tag"]).join(asked, ["doc", "tag"])
         .select("doc", "text", "asked")
-        .mapInArrow(_fetch, "key bigint, doc bigint, place bigint, text binary")
-        .repartition("key")
-        .sortWithinPartitions("key")
-        .mapInPandas(_match_suffixes, "doc bigint, place bigint, n bigint")
+        .mapInArrow(_fetch, "task bigint, sliced boolean, doc bigint, place bigint, text binary")
+        .repartition("task")
+        .sortWithinPartitions("task")
+        .mapInPandas(_match_suffixes, "doc bigint, place bigint, n bigint, window binary")
     )
+    # a window is left at most once per slice
+    copy = F.row_number().over(Window.partitionBy("window").orderBy("doc", "place"))
+    across = matched.where(F.col("window").isNotNull()).withColumn("copy", copy).where(F.col("copy") > 1)
     repeats = (
         judged.where(F.col("n") < 0)
         .select("doc", "place", (-F.col("n")).alias("n"))
-        .unionByName(matched)
+        .unionByName(matched.where(F.col("window").isNull()).drop("window"))
+        .unionByName(across.drop("window", "copy"))
         .groupBy("doc", tag.alias("tag"))
         .agg(
             F.collect_list(
