@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from transfergraph.functions.fingerprint import fingerprint, party_id
 from transfergraph.functions.parsing import int_as_long, parse_double, parse_long
+from transfergraph.operators import circular_flows
 from transfergraph.operators import components as cc
 from transfergraph.operators import quality, reports, triangles
 from transfergraph.operators.graph import graph_edges as to_graph_edges
@@ -293,6 +294,11 @@ def triangle_count(spark: SparkSession, feed_dir: str) -> DataFrame:
     return triangles.triangle_count(_graph(spark, feed_dir))
 
 
+def circular_flow_groups(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Parties among which money can travel in a circle, by the smallest party of each group."""
+    return circular_flows.circular_flow_groups(_graph(spark, feed_dir))
+
+
 def hubs(spark: SparkSession, feed_dir: str) -> DataFrame:
     return triangles.hubs(triangle_count(spark, feed_dir))
 
