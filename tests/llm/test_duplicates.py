@@ -159,6 +159,20 @@ def test_vector_links(spark):
         assert tuple(rows[i]) == (i, links, label[i], label[i] == i)
 
 
+@pytest.mark.parametrize(("n_vectors", "dimensions"), [(2_000, 64), (10**6, 3), (10**6, 64), (10**8, 16), (10**8, 64)])
+def test_close_vectors_share_filters_in_tables_of_any_size(n_vectors, dimensions):
+    rng = np.random.default_rng(7)
+    a, b = rng.standard_normal((2, 300, dimensions))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.9 * a + np.sqrt(1 - 0.9**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    codes = vector_links.product_codes(n_vectors, 0.9, dimensions)
+    filters = zip(vector_links.vector_filters(codes, a), vector_links.vector_filters(codes, b), strict=True)
+    common = np.array([len(np.intersect1d(x, y)) for x, y in filters])
+    assert common.mean() > 0.9 * vector_links.COMMON_FILTERS
+    assert (common > 0).mean() > 0.99
+
+
 def test_large_filters_are_sliced_without_loss(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "SLICE_ROWS", 16)
     vectors = 1 + 0.02 * np.random.default_rng(6).standard_normal((90, 8))

@@ -7,7 +7,8 @@ vector has two halves, each half has ``b`` random code words, and every pair of
 code words is one of ``b * b`` directions.  Sorting the inner products of the
 halves lists all directions that a vector exceeds without looking at the
 others.  Directions of one code share their words, so a pair can be unlucky
-with a whole code; several codes with rotations of their own even that out.
+with a whole code; several codes with rotations of their own even that out, more
+of them for more vectors, as narrower caps leave more to luck.
 
 Vectors are joined on their filters, and every pair within a filter is verified by its
 cosine in double precision.  A pair with several common filters counts at the
@@ -20,7 +21,7 @@ counts and forests, never pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import erfc, log, sqrt
+from math import ceil, log10, sqrt
 
 import numpy as np
 import pandas as pd
@@ -33,30 +34,46 @@ from transfergraph.session import Scratch
 MIN_COSINE = 0.9
 # Expected number of common filters of a pair at the least cosine, over all codes.
 COMMON_FILTERS = 10.0
-CODES = 8
+LEAST_CODES = 8
+CODES_PER_DIGIT = 4
 VECTORS_PER_FILTER = 24
+# Chance that a filter of one vector catches the other one of a pair at the least cosine; caps are no narrower.
+LEAST_CHANCE = 0.15
+ANGLES = 20_000
 SLICE_ROWS = 4096
 SEED = 11
 BLOCK = 512
 
 
-def cap_code(n_vectors: int, min_cosine: float) -> tuple[int, float]:
-    """Code words per half, and the threshold in standard deviations of an inner product.
+def cap_code(n_vectors: int, min_cosine: float, dimensions: int) -> tuple[int, int, float]:
+    """Number of codes, code words per half, and the least inner product with a direction.
 
-    The threshold leaves each filter about ``VECTORS_PER_FILTER`` of ``n_vectors``
-    spread vectors; the number of filters gives a pair enough common ones.
+    The caps leave each filter about ``VECTORS_PER_FILTER`` of ``n_vectors`` spread
+    vectors, and the number of filters gives a pair at ``min_cosine`` enough common
+    ones.  Both follow from the exact areas of caps on the sphere.  In few dimensions
+    caps that small would be narrower than the angle of a pair; there they are wider.
     """
-    share = min(0.05, VECTORS_PER_FILTER / max(n_vectors, 1))
-    tail = lambda t: 0.5 * erfc(t / sqrt(2))
-    low, high = 0.0, 12.0
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if tail(middle) > share else (low, middle)
-    # chance that the second vector of a pair exceeds the threshold too, over the excess of the first
-    spread = sqrt(1 - min_cosine**2)
-    excess = [low - log((i + 0.5) / 64) / max(low, 1.0) for i in range(64)]
-    both = sum(tail((low - min_cosine * x) / spread) for x in excess) / 64
-    return max(4, round(sqrt(COMMON_FILTERS / CODES / (both * share)))), low
+    dimensions = max(dimensions, 3)
+    angle = (np.arange(ANGLES) + 0.5) * np.pi / ANGLES
+    ring = np.sin(angle) ** (dimensions - 2)
+    ring /= ring.sum()
+    cap = np.cumsum(ring)
+    # the same around the first vector, where the rest of the second one lies
+    rest = np.cumsum(np.sin(angle) ** (dimensions - 3))
+    rest /= rest[-1]
+    spread = sqrt(max(1 - min_cosine**2, 1e-12))
+
+    def common(edge: int) -> float:
+        """Share of directions within this angle of both vectors of a pair."""
+        near = angle[: edge + 1]
+        needed = (np.cos(angle[edge]) - min_cosine * np.cos(near)) / (spread * np.sin(near))
+        return float(ring[: edge + 1] @ np.interp(np.arccos(np.clip(needed, -1, 1)), angle, rest, left=0.0))
+
+    edge = int(np.searchsorted(cap, min(0.05, VECTORS_PER_FILTER / max(n_vectors, 1))))
+    while common(edge) < LEAST_CHANCE * cap[edge]:
+        edge += 1 + edge // 100
+    codes = max(LEAST_CODES, ceil(CODES_PER_DIGIT * log10(max(n_vectors, 1))))
+    return codes, max(4, ceil(sqrt(COMMON_FILTERS / codes / common(edge)))), float(np.cos(angle[edge]))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -68,7 +85,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 class ProductCode:
     """The directions of one code for one vector length."""
 
-    def __init__(self, number: int, dimensions: int, words: int, threshold: float):
+    def __init__(self, number: int, dimensions: int, words: int, least: float):
         random = np.random.default_rng([SEED, number, dimensions])
         self.rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
         self.half = max(1, dimensions // 2)
@@ -78,28 +95,43 @@ class ProductCode:
             # each half of a direction has its share of the unit length
             scale = sqrt(size / dimensions) / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-12)
             self.halves.append(code * scale)
-        self.least = threshold / sqrt(dimensions)
+        self.least = least
         self.words = words
         self.first = number * words * words
 
-    def decode(self, units: np.ndarray) -> list[np.ndarray]:
-        """Numbers of all filters that each unit vector exceeds; the best one if it exceeds none."""
+    def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(row, filter)`` for all filters that each unit vector exceeds; the best one if it exceeds none."""
         turned = units @ self.rotation
         left, right = turned[:, : self.half] @ self.halves[0].T, turned[:, self.half :] @ self.halves[1].T
-        order = np.argsort(-right, axis=1)
-        found = []
-        for a, b, by_size in zip(left, right, order, strict=True):
-            useful = np.flatnonzero(a >= self.least - b[by_size[0]])
-            if not len(useful):
-                found.append(np.array([self.first + a.argmax() * self.words + by_size[0]]))
-                continue
-            counts = np.searchsorted(-b[by_size], a[useful] - self.least, side="right")
-            second = by_size[np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)]
-            found.append(np.sort(self.first + np.repeat(useful, counts) * self.words + second))
-        return found
-
-
-def _to_filters(words: int, threshold: float):
+        # words that reach the threshold with the best word of the other half, then all their pairs
+        row, a = np.nonzero(left >= self.least - right.max(axis=1, keepdims=True))
+        other, b = np.nonzero(right >= self.least - left.max(axis=1, keepdims=True))
+        partners = np.bincount(other, minlength=len(units))
+        counts = partners[row]
+        start = (np.cumsum(partners) - partners)[row] - (np.cumsum(counts) - counts)
+        b = b[np.repeat(start, counts) + np.arange(counts.sum())]
+        row, a = np.repeat(row, counts), np.repeat(a, counts)
+        exceeds = left[row, a] + right[row, b] >= self.least
+        row, a, b = row[exceeds], a[exceeds], b[exceeds]
+        none = np.flatnonzero(np.bincount(row, minlength=len(units)) == 0)
+        a = np.concatenate([a, left[none].argmax(axis=1)])
+        b = np.concatenate([b, right[none].argmax(axis=1)])
+        return np.concatenate([row, none]), self.first + a * self.words + b
+
+
+def vector_filters(codes: list[ProductCode], units: np.ndarray) -> list[np.ndarray]:
+    """The filters of each unit vector over all codes."""
+    row, found = (np.concatenate(x) for x in zip(*(c.decode(units) for c in codes), strict=True))
+    ends = np.cumsum(np.bincount(row, minlength=len(units)))
+    return np.split(found[np.argsort(row, kind="stable")], ends[:-1])
+
+
+def product_codes(n_vectors: int, min_cosine: float, dimensions: int) -> list[ProductCode]:
+    codes, words, least = cap_code(n_vectors, min_cosine, dimensions)
+    return [ProductCode(i, dimensions, words, least) for i in range(codes)]
+
+
+def _to_filters(n_vectors: int, min_cosine: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes: dict[int, list[ProductCode]] = {}
         for batch in batches:
@@ -109,9 +141,8 @@ def _to_filters(words: int, threshold: float):
                 for size in np.unique(sizes):
                     rows = part[sizes == size]
                     if size not in codes:
-                        codes[size] = [ProductCode(i, int(size), words, threshold) for i in range(CODES)]
-                    unit = _unit(np.stack(rows["vector"].to_list()))
-                    found = [np.concatenate(f) for f in zip(*(c.decode(unit) for c in codes[size]), strict=True)]
+                        codes[size] = product_codes(n_vectors, min_cosine, int(size))
+                    found = vector_filters(codes[size], _unit(np.stack(rows["vector"].to_list())))
                     counts = [len(f) for f in found]
                     out = rows.loc[rows.index.repeat(counts)].copy()
                     # filters of other vector lengths are other filters
@@ -198,10 +229,9 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
         .withColumn("node", F.monotonically_increasing_id()),
         n=F.count(F.lit(1)),
     )
-    words, threshold = cap_code(seen["n"], min_cosine)
     element = vectors.schema["embedding"].dataType.elementType.simpleString()
     caught = nodes.select("node", "weight", "vector").mapInPandas(
-        _to_filters(words, threshold),
+        _to_filters(seen["n"], min_cosine),
         f"filter bigint, node bigint, weight bigint, vector array<{element}>, filters array<bigint>",
     )
     large = scratch.table(
