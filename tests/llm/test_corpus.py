@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -70,6 +71,30 @@ def test_mix_takes_what_it_plans(spark):
     assert source_mix.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_emits_whole_documents_near_the_target(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"{i}.{n}" for n in range(rng.choice([3, 40, 400]))) for i in range(240)]
+    docs = spark.createDataFrame([(i, t, "xyz"[i % 3]) for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    copies = Counter((r["doc_id"], r["text"]) for r in source_mix.mix_sources(docs).collect())
+    assert copies.keys() <= set(enumerate(texts))
+    plan = source_mix.mix_plan(docs).toPandas()
+    for _, rows in plan.groupby(plan.doc_id % 3):
+        rate = rows.target.iloc[0] / rows.source_size.iloc[0]
+        taken = [copies[i, texts[i]] for i in rows.doc_id]
+        assert set(taken) <= {int(rate), int(rate) + 1}
+        assert (rows.taken == rows["size"] * taken).all()
+        assert abs(rows.taken.sum() - rows.target.iloc[0]) <= 400
+
+
+def test_extra_copies_do_not_depend_on_document_size(spark):
+    # 400 sources with one large document each, which is most of its source
+    rows = [(3 * s + i, " ".join(["w"] * n), f"s{s:03}") for s in range(400) for i, n in enumerate((90, 5, 5))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    plan = source_mix.mix_plan(docs, weights=(1,), total_share=0.4).toPandas()
+    drawn = plan.taken > 0
+    assert abs(drawn[plan["size"] == 90].mean() - 0.4) < 0.1 and abs(drawn[plan["size"] == 5].mean() - 0.4) < 0.1
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://Example.ORG/es/1", "https://a.example.org/en/12?x#y", "http://notexample.org/es/",
             "x://b.com/fr/", "x://b.com/de/1#/fr/", "x://com/fr/", "x://org", "x://org?/", "x://a.net/fr/", "x://a.org://b/"]

@@ -2,12 +2,15 @@
 
 Words are summed per source, targets are shared out by weight, and each source
 gets a repetition rate: its target over its size.  A document then appears
-``floor(rate)`` times, and once more with a probability equal to the fraction,
-drawn from a hash of the document, so reruns agree.
-
-A document that holds a large share of its source would throw the total off
-by whole copies.  It gives its fraction exactly instead: the extra copy is the
-leading part of the text with that share of its words.
+``floor(rate)`` times, and once more with a probability equal to the fraction.
+Copies are always whole.
+
+The extra copies are drawn systematically.  The documents of a source lie on a
+circle in the order of their hashes, each as long as its words, and those that
+begin within one arc are drawn.  The arc covers the fraction of the circle and
+starts at a place hashed from the source.  So every document has the same
+chance whatever its size, the total misses its target by less than the largest
+document, and reruns agree.  Repeated rows have one hash and are drawn together.
 """
 
 from __future__ import annotations
@@ -21,11 +24,9 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_RATE = 2.0
 SEED = 17
-# Documents above this share of their source's words give an exact fraction.
-LARGE_SHARE = 0.001
+# The hashes are cut into 2 ** BLOCK_BITS blocks to find the ends of an arc.
+BLOCK_BITS = 10
 WORD = r"[^\x20\x09-\x0D]+"
-# The place between a word and the white space after it.
-WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 def word_count(text: Column) -> Column:
@@ -85,27 +86,69 @@ def source_targets(
     return sources.select("source", "source_size", F.least(limit, F.col("weight") * per_weight).alias("target"))
 
 
-def _planned(docs: DataFrame, scratch: Scratch, **shares) -> DataFrame:
-    """``docs`` with its source's size and target, its own size, whole copies and extra words."""
-    size = word_count(F.col("text"))
-    sizes = docs.select("source", size.alias("size"))
-    targets = scratch.table(source_targets(sizes, **shares)).select(
-        F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target")
+def _with_arcs(targets: DataFrame, drawn: DataFrame) -> DataFrame:
+    """``targets`` with ``whole`` copies and the arc ``after`` .. ``until`` of hashes that get one more.
+
+    ``drawn`` has ``(source, size, draw)`` per document.  Words are summed per
+    block of hashes first; only the blocks with an end of an arc are read one by one.
+    An end is the last hash whose document begins before it, null if none does.
+    """
+    words = F.col("source_size")
+    rate = F.when(words > 0, F.col("target") / words).otherwise(F.lit(0.0))
+    start = F.pmod(F.xxhash64("source", F.lit(SEED)), F.lit(1 << 53)) / float(1 << 53) * words
+    end = F.col("start") + (F.col("rate") - F.col("whole")) * words
+    arcs = (
+        targets.withColumn("rate", rate)
+        .withColumn("whole", F.floor("rate"))
+        .withColumn("start", start)
+        .withColumn("wraps", end >= words)
+        .withColumn("end", F.when(F.col("wraps"), end - words).otherwise(end))
+    )
+    ends = arcs.select(
+        F.col("source").alias("of"),
+        F.explode(F.array(*[F.struct(F.lit(i).alias("side"), F.col(c).alias("place")) for i, c in enumerate(("start", "end"))])).alias("at"),
+    ).select("of", "at.*")
+    placed = drawn.where("size > 0").withColumn("block", F.shiftright("draw", 64 - BLOCK_BITS))
+
+    def before(*keys: str, order: str) -> Column:
+        return F.sum("size").over(Window.partitionBy(*keys).orderBy(order)) - F.col("size")
+
+    blocks = placed.groupBy("source", "block").agg(F.sum("size").alias("size")).withColumn("before", before("source", order="block"))
+    split = (
+        ends.join(blocks, F.col("of").eqNullSafe(F.col("source")) & (F.col("before") < F.col("place")))
+        .groupBy("of", "side", "place")
+        .agg(F.max(F.struct("block", "before")).alias("last"))
+        .select("of", "side", "place", F.col("last.block").alias("in_block"), F.col("last.before").alias("earlier"))
+    )
+    cuts = (
+        placed.join(split, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in_block")))
+        .groupBy("of", "side", "place", "earlier", "draw")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("before", F.col("earlier") + before("of", "side", order="draw"))
+        .where(F.col("before") < F.col("place"))
+        .groupBy("of")
+        .agg(*[F.max(F.when(F.col("side") == i, F.col("draw"))).alias(c) for i, c in enumerate(("after", "until"))])
     )
-    rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(F.lit(0.0))
-    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(SEED)), F.lit(1 << 53)) / float(1 << 53)
-    part = F.col("_rate") - F.col("_whole")
-    extra = (
-        F.when(F.col("_size") > LARGE_SHARE * F.col("_source_size"), F.round(part * F.col("_size")))
-        .when(draw < part, F.col("_size"))
-        .otherwise(0)
+    return arcs.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "source", "source_size", "target", "whole", "wraps", "after", "until"
     )
+
+
+def _planned(docs: DataFrame, scratch: Scratch, **shares) -> DataFrame:
+    """``docs`` with its source's size and target, its own size and its number of copies."""
+    size, draw = word_count(F.col("text")), F.xxhash64("doc_id", "text", F.lit(SEED))
+    drawn = scratch.table(docs.select("source", size.alias("size"), draw.alias("draw")))
+    targets = scratch.table(source_targets(drawn.select("source", "size"), **shares))
+    arcs = scratch.table(_with_arcs(targets, drawn))
+    arcs = arcs.select(*[F.col(c).alias(f"_{c}") for c in arcs.columns])
+    late = F.coalesce(F.col("_draw") > F.col("_after"), F.lit(True))
+    early = F.coalesce(F.col("_draw") <= F.col("_until"), F.lit(False))
+    extra = F.when(F.col("_wraps"), late | early).otherwise(late & early)
     return (
-        docs.join(targets, docs["source"].eqNullSafe(targets["_source"]))
-        .withColumn("_size", size)
-        .withColumn("_rate", rate)
-        .withColumn("_whole", F.floor("_rate"))
-        .withColumn("_extra", extra.cast("bigint"))
+        docs.withColumn("_size", size)
+        .withColumn("_draw", draw)
+        .join(arcs, docs["source"].eqNullSafe(arcs["_source"]))
+        .withColumn("_copies", (F.col("_whole") + extra.cast("int")).cast("int"))
     )
 
 
@@ -121,25 +164,15 @@ def mix_plan(docs: DataFrame, **shares) -> DataFrame:
         F.col("_size").alias("size"),
         F.col("_source_size").alias("source_size"),
         F.col("_target").alias("target"),
-        (F.col("_whole") * F.col("_size") + F.col("_extra")).cast("bigint").alias("taken"),
+        (F.col("_copies") * F.col("_size")).alias("taken"),
     )
 
 
 def mix_sources(docs: DataFrame, **shares) -> DataFrame:
     """``docs`` with each row as often as its source's rate says; all columns stay as they are.
 
-    A part copy carries the leading words of its text.  Texts without words weigh nothing and appear once.
+    Texts without words weigh nothing and appear once.
     """
     planned = _planned(docs, Scratch(docs.sparkSession, "source-mix"), **shares)
-    text, extra = docs["text"], F.col("_extra")
-    leading = F.array_join(F.slice(F.split(text, WORD_END), F.lit(1), extra.cast("int")), "")
-    part_copy = F.when(extra == F.col("_size"), text).otherwise(leading)
-    copies = F.when(F.col("_size") == 0, F.array(text)).otherwise(
-        F.concat(
-            F.array_repeat(text, F.col("_whole").cast("int")),
-            F.when(extra > 0, F.array(part_copy)).otherwise(F.array().cast("array<string>")),
-        )
-    )
-    return planned.withColumn("_copy", F.explode(copies)).select(
-        *[F.col("_copy").alias(c) if c == "text" else docs[c] for c in docs.columns]
-    )
+    copies = F.when(F.col("_size") == 0, F.lit(1)).otherwise(F.col("_copies"))
+    return planned.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*[docs[c] for c in docs.columns])
