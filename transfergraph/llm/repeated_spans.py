@@ -1,9 +1,9 @@
-"""Remove passages that occur earlier in the corpus, by longest-previous-factor arrays.
+"""Remove passages that occur earlier in the corpus, found in suffix order.
 
 A byte goes when a window of ``width`` bytes around it also starts earlier: in
-a document with a smaller id, or earlier in the same one.  In suffix order the
-nearest positions that lie earlier in the text hold the longest earlier match of a suffix; the window
-goes when that match is at least ``width`` long.
+a document with a smaller id, or earlier in the same one.  Suffixes sorted by their
+first ``width`` bytes, and by place where those agree, have equal windows side by
+side; all but the first of them go.  How long a match is beyond that is not computed.
 
 No single task could sort all suffixes, so the windows are dealt out first.
 Every window belongs to its minimizer: the 24-byte string in it with the
@@ -213,11 +213,10 @@ def suffix_ranks(data: np.ndarray, width: int = WIDTH) -> np.ndarray:
 
 
 def earlier_matches(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which windows, given by ascending starts, have a previous factor of full width among them.
+    """Which windows, given by ascending starts, occur earlier among them.
 
-    Suffixes that agree on the whole width stand in text order.  So the nearest
-    smaller position before a suffix is its left neighbour, and no smaller one
-    after it matches as far: one comparison gives the longest previous factor.
+    Suffixes that agree on the whole width stand in text order, so a window
+    occurs earlier exactly when its left neighbour has the same rank.
     """
     rank = suffix_ranks(data)[starts]
     order = np.argsort(rank, kind="stable")
