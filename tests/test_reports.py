@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from transfergraph import jobs
 from transfergraph.operators.other_channels import RESOLVED_OTHER_CHANNELS
+from transfergraph.operators.quality import feed_quality
+from transfergraph.operators.transfers import KASOUTGOING_PROJECTION
+from transfergraph.sources.channels import KASOUTGOING, bind_schema
 
 
 def test_approx_party_counts_within_two_percent(spark, data_dir):
@@ -32,6 +35,15 @@ def test_other_channels_resolve_every_row_once(spark, data_dir):
     assert bad == 0
 
 
+def test_repeats_are_counted_as_delivered(spark):
+    # made-up payments: a copy, and one row again with state 0 instead of null
+    rows = [(1, 2, "5"), (1, 2, "5"), (2, None, "6"), (2, 0, "6"), (2, None, "6"), (3, 2, None)]
+    feed = spark.createDataFrame(rows, "outgoindid bigint, state int, amount string")
+    absent = {n: F.lit("7").cast(kind) for n, kind in KASOUTGOING.columns if n not in feed.columns}
+    got = feed_quality(bind_schema(feed.withColumns(absent), KASOUTGOING), KASOUTGOING_PROJECTION).first()
+    assert tuple(got) == ("Kasoutgoing", 6, 3, 2, 1, 3, 3)
+
+
 def test_party_counts_without_edges(spark):
     from transfergraph.operators.reports import approx_party_counts
 

@@ -22,6 +22,21 @@ def test_overwrite_replaces_whole_table(spark):
     assert spark.table("cc_test").columns == ["vertexid", "componentid"]
 
 
+def test_rewrites_leave_running_readers_alone(spark):
+    old = spark.range(1000).selectExpr("id AS sourceid", "id AS targetid", "1D AS weight", "'x' AS resource", "id AS resourceid")
+    tables.save_edges(old.repartition(4), "rewritten_edges")
+    other = spark.newSession()
+    reader = other.table("rewritten_edges")
+    rows = reader.toLocalIterator()
+    first = next(rows)
+    kept = tables.save_edges(old.limit(7), "rewritten_edges")
+    assert 1 + sum(1 for _ in rows) == 1000 and first["resource"] == "x"
+    assert reader.count() == 1000
+    assert spark.table("rewritten_edges").count() == kept.count() == 7
+    tables.save_edges(old.limit(0), "rewritten_edges")
+    assert kept.count() == 7 and other.newSession().table("rewritten_edges").count() == 0
+
+
 def test_columns_are_written_in_table_order(spark):
     swapped = spark.createDataFrame([(3, 7)], "componentid bigint, vertexid bigint")
     assert tables.save_components(swapped, "cc_order").first().asDict() == {"vertexid": 7, "componentid": 3}

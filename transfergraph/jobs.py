@@ -444,7 +444,7 @@ def unresolved_transfers(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def feed_quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     return union_all(
-        [quality.feed_quality(load_channel(spark, feed_dir, ch), PROJECTIONS[ch.tag]) for ch in ALL_CHANNELS]
+        [quality.feed_quality(_raw(spark, feed_dir, ch), PROJECTIONS[ch.tag]) for ch in ALL_CHANNELS]
     )
 
 
@@ -533,8 +533,8 @@ def link_split_parties(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def analyze_saved_graph(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Analysis of the saved edge table, preparing it first from the feeds."""
-    run_prepare(spark, feed_path(feed_dir, INTRABANK), feed_path(feed_dir, KASOUTGOING))
-    return analyze_graph(spark)
+    prepared = run_prepare(spark, feed_path(feed_dir, INTRABANK), feed_path(feed_dir, KASOUTGOING))
+    return analyze_graph(spark, saved_edges=prepared.edges)
 
 
 def run_all(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -553,8 +553,11 @@ def _stream_home(spark: SparkSession, job: str, source: str) -> str:
 
 
 def _stream_source(feed_dir: str) -> str:
-    """Glob of arriving intrabank files: the feed file itself and any later deliveries."""
-    return f"{feed_dir.rstrip('/')}/{INTRABANK.table}*.parquet"
+    """Glob of arriving intrabank files: ``intrabank.parquet`` and later ones such as ``intrabank-2.parquet``.
+
+    Feeds whose names merely begin alike do not fit.
+    """
+    return f"{feed_dir.rstrip('/')}/{INTRABANK.table}[.-]*parquet"
 
 
 def stream_intrabank_edges(spark: SparkSession, feed_dir: str) -> DataFrame:

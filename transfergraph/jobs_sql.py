@@ -176,13 +176,6 @@ GRAPH_EDGES_SQL = f"{_EDGES_CTE} SELECT sourceid, targetid, weight FROM e"
 GRAPH_VERTICES_SQL = f"{_EDGES_CTE} SELECT sourceid AS vertexid FROM e UNION SELECT targetid FROM e"
 
 # Components: pass a label along symmetric edges only where it lowers the neighbour's.
-_COMPONENTS_CTE = (
-    f"{_EDGES_CTE}, "
-    "s AS (SELECT sourceid AS a, targetid AS b FROM e UNION SELECT targetid, sourceid FROM e), "
-    "v AS (SELECT a AS vertexid FROM s UNION SELECT sourceid FROM e), "
-    "RECURSIVE_LABELS AS NOT MATERIALIZED (SELECT 1), "
-    "lbl AS (SELECT vertexid, min(label) AS componentid FROM reach GROUP BY vertexid)"
-)
 CONNECTED_COMPONENTS_SQL = (
     f"WITH RECURSIVE t AS ({TRANSFERS_INTRABANK_SQL} UNION ALL {TRANSFERS_KASOUTGOING_SQL}), "
     "e AS (SELECT sourceid, targetid FROM t WHERE sourceid <> 0 AND targetid <> 0), "
@@ -371,23 +364,22 @@ PAGERANK_ROUNDS_SQL = (
 )
 
 _FEEDS = (
-    ("intrabank", "Intrabank", "moneytransferid", "totalamount", "senderaccountnumber", INTRABANK_GATE_SQL, TRANSFERS_INTRABANK_SQL),
-    ("kasoutgoing", "Kasoutgoing", "outgoindid", "amount", "state", KASOUTGOING_GATE_SQL, TRANSFERS_KASOUTGOING_SQL),
-    ("kasincoming", "Kasincoming", "incomingid", "amount", "state", "false", None),
-    ("outgoinggold", "Outgoinggold", "outgoinggoldid", "amount", "status", "false", None),
-    ("incominggold", "Incominggold", "incominggoldid", "amount", "status", "false", None),
-    ("cheque", "Cheque", "chequeid", "amount", "accountnumber", "false", None),
-    ("moneygram", "Moneygram", "transactionid", "amount", "receiverid", "false", None),
+    ("intrabank", "Intrabank", "moneytransferid", "totalamount", INTRABANK_GATE_SQL, TRANSFERS_INTRABANK_SQL),
+    ("kasoutgoing", "Kasoutgoing", "outgoindid", "amount", KASOUTGOING_GATE_SQL, TRANSFERS_KASOUTGOING_SQL),
+    ("kasincoming", "Kasincoming", "incomingid", "amount", "false", None),
+    ("outgoinggold", "Outgoinggold", "outgoinggoldid", "amount", "false", None),
+    ("incominggold", "Incominggold", "incominggoldid", "amount", "false", None),
+    ("cheque", "Cheque", "chequeid", "amount", "false", None),
+    ("moneygram", "Moneygram", "transactionid", "amount", "false", None),
 )
 
 
-def _quality_row(table, tag, rowid, amount, fill, gate, transfers) -> str:
+def _quality_row(table, tag, rowid, amount, gate, transfers) -> str:
     edges = f"(SELECT count(*) FROM ({transfers}) WHERE sourceid <> 0 AND targetid <> 0)" if transfers else "0"
-    filled = f"SELECT DISTINCT * REPLACE (coalesce({fill}, 0) AS {fill}) FROM {table}"
     return (
         f"SELECT '{tag}' AS resource, (SELECT count(*) FROM {table})::BIGINT AS rows, "
         f"(SELECT count(DISTINCT {rowid}) FROM {table})::BIGINT AS distinctids, "
-        f"((SELECT count(*) FROM {table}) - (SELECT count(*) FROM ({filled})))::BIGINT AS exactrepeats, "
+        f"((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})))::BIGINT AS exactrepeats, "
         f"(SELECT count(*) FROM {table} WHERE NOT {readable_amount_sql(amount)})::BIGINT AS badamounts, "
         f"(SELECT count(*) FROM {table} WHERE {gate})::BIGINT AS passed, {edges}::BIGINT AS edges"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transfergraph.functions.parsing import amount_is_readable
 from transfergraph.operators.transfers import Projection, gate_column, project_transfers
+from transfergraph.sources.channels import fill_defaults
 
 
 def duplicate_rows(feed: DataFrame, id_column: str, tag: str) -> DataFrame:
@@ -39,13 +40,15 @@ def unresolved_transfers(feed: DataFrame, projection: Projection) -> DataFrame:
 
 
 def feed_quality(feed: DataFrame, projection: Projection) -> DataFrame:
-    """One row of quality counts for a channel feed (already bound and null-filled).
+    """One row of quality counts for a channel feed, bound to its schema but without the null fill.
 
-    Whole rows are grouped first, so repeats are counted from the group sizes
-    and each distinct row is parsed and resolved only once.
+    Whole rows are grouped first, as delivered, so repeats are counted from the group sizes
+    (a null and a 0 state are two rows).  The null fill follows, and each distinct
+    row is parsed and resolved only once.
     """
     channel = projection.channel
     whole = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    whole = fill_defaults(whole, [channel.fill_column])
     resolved = projection.source is not None and projection.target is not None
     rows = project_transfers(
         whole.withColumn("_passes", gate_column(projection) if resolved else F.lit(False))

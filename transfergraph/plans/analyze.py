@@ -23,16 +23,18 @@ def analyze_graph(
     rank_table: str = "rank",
     hub_table: str = "hub",
     store: KeyValueStore | None = None,
+    saved_edges: DataFrame | None = None,
 ) -> DataFrame:
     """Compute and save components, PageRank and hubs; export the component lookup.
 
-    Reads the saved edge table (not an in-memory copy).  Every result table is
+    Reads the saved edge table as it is now, or the version of it given as
+    ``saved_edges``.  Every result table is
     replaced as a whole and the export is an upsert, so a rerun after a stop
     gives the same tables and store content.  Returns one row per graph
     vertex with its component, rank and triangle count, built from the saved
     tables.
     """
-    edges = graph_edges(spark.table(edge_table))
+    edges = graph_edges(spark.table(edge_table) if saved_edges is None else saved_edges)
     target = store or store_from_conf(spark)
 
     def components_and_export() -> DataFrame:

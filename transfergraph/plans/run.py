@@ -15,10 +15,10 @@ def run_all(
     kasoutgoing_source: str | DataFrame,
     store: KeyValueStore | None = None,
 ) -> DataFrame:
-    """Run preparation then analysis; only the saved tables pass between them.
+    """Run preparation, then analysis of the very version of the edge table that it saved.
 
     Both stages replace their tables whole and the export is an upsert, so
     running again from the start after a stop gives the same final state.
     """
-    prepare_graph(spark, intrabank_source, kasoutgoing_source)
-    return analyze_graph(spark, store=store)
+    prepared = prepare_graph(spark, intrabank_source, kasoutgoing_source)
+    return analyze_graph(spark, store=store, saved_edges=prepared.edges)

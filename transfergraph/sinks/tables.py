@@ -1,15 +1,23 @@
 """Result tables: created when absent, replaced as a whole on every run.
 
-Each write is an ``INSERT OVERWRITE`` in the table's declared column order, so
-a rerun after a stop or a failure leaves exactly the content of one clean run.
+Every write goes to a new version folder below the table's home; then the table is
+switched to it in one catalog step.  A reader that planned its query before
+the switch finishes with the rows of the older version, whose files stay.
+A rerun after a stop or a failure leaves exactly the content of one clean run.
+
+Version folders are named by their time of writing (UTC), so whoever runs the storage can
+expire old ones by age; this library never deletes them.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from transfergraph.session import warehouse_dir
 
@@ -23,29 +31,21 @@ RANK_TABLE_DDL = "vertexid bigint, rank double"
 HUB_TABLE_DDL = "vertexid bigint, triangles int"
 
 
-def _columns(ddl: str) -> list[str]:
-    return [part.strip().split()[0] for part in ddl.split(",")]
-
-
-def ensure_table(spark: SparkSession, name: str, ddl: str, location: str | None = None) -> None:
-    """Create the parquet table if the catalog does not know it yet.
+def overwrite_table(df: DataFrame, name: str, ddl: str, location: str | None = None) -> DataFrame:
+    """Replace the whole content of table ``name`` with ``df``; return the version written.
 
-    The table lives at ``location`` (default: its folder under the session's
-    warehouse), so a table written by an earlier session is adopted, not lost.
+    Versions lie below ``location``, by default the table's folder under the session's
+    warehouse.  The returned frame keeps reading this version, whatever is written later.
     """
-    if spark.catalog.tableExists(name):
-        return
-    where = location or f"{warehouse_dir(spark)}/{name}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{where}'")
-
-
-def overwrite_table(df: DataFrame, name: str, ddl: str, location: str | None = None) -> DataFrame:
-    """Replace the whole content of table ``name`` with ``df``; return the table as read back."""
     spark = df.sparkSession
-    ensure_table(spark, name, ddl, location)
-    df.select(*_columns(ddl)).write.insertInto(name, overwrite=True)
+    schema = StructType.fromDDL(ddl)
+    written_at = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
+    folder = f"{location or f'{warehouse_dir(spark)}/{name}'}/version-{written_at}-{uuid.uuid4().hex}"
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]).write.parquet(folder)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def save_counted_edges(
