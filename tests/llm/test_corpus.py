@@ -49,6 +49,15 @@ def test_packing_keeps_large_ids_beside_null_ones(spark, vocabulary):
     assert {r["doc_id"] for r in pieces.collect()} == {r[0] for r in rows}
 
 
+def test_token_ids_of_every_letter_beside_marks(vocabulary):
+    tokenizer, encoder = Tokenizer.from_str(vocabulary), packing.WordEncoder(vocabulary)
+    letters = [c for c in map(chr, range(0x21, 0x10000)) if not "\ud800" <= c <= "\udfff"]
+    forms = ["{}", "{}.", ".{}", "na{}", "na{}?!", "{}na,"]
+    texts = ["BELEDİYESİ.", *(form.format(c) for c in letters for form in forms)]
+    wrong = [t for t, e in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True) if [*e.ids, 1] != encoder.encode(t).tolist()]
+    assert not wrong
+
+
 def test_source_targets_share_the_excess(spark):
     sizes = [("a", 100), ("b", 1000), ("c", 1000), ("d", 900), (None, 0)]
     got = {r["source"]: r["target"] for r in source_mix.source_targets(spark.createDataFrame(sizes, "source string, size bigint")).collect()}
@@ -165,6 +174,26 @@ def test_held_out_accuracy(spark, module, label):
     assert module.score_documents(docs.limit(0), labels).count() == 0
 
 
+def test_rare_and_long_toxic_terms_are_learned(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
+    long_term = "m" + "no" * 20 + "z"
+    rows = []
+    for i in range(3000):
+        toxic = i % 2
+        # most toxic texts hold common terms, 0.5 % only a rare one, and 0.5 % only a very long one that begins like a harmless word
+        term = {1: "quorple", 3: long_term}.get(i % 400, rng.choice(["grimble", "worfling"])) if toxic else "m" + "no" * 20 + "ne"
+        rows.append((i, " ".join([*rng.choices(words, k=30), term]), toxic))
+    copies = [(5001 + i, "xanthic copied text", 1) for i in range(400)]
+    docs = spark.createDataFrame([r[:2] for r in rows + copies], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows + copies], "doc_id bigint, toxic int")
+    lexicon = toxicity.FuzzyLexicon(toxicity.learn_lexicon(docs, labels))
+    for text in ("a quorple here", "a quorpl here", f"so {long_term}", "worfling"):
+        assert toxicity.score_text(text, lexicon) >= 0.5, text
+    scored = toxicity.score_documents(docs, labels).where("held_out and doc_id < 5000").join(labels, "doc_id").toPandas()
+    assert (scored.predicted == scored.toxic).mean() > 0.99
+
+
 def test_line_marginals_match_enumeration():
     odds, agreement, n = np.array([0.3, -1.2, 0.8, 2.0]), 0.7, 4
     total, good, agree = 0.0, np.zeros(n), np.zeros(n)

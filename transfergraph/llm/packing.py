@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -84,7 +85,8 @@ class WordEncoder:
             ids = [u.id for u in self.merges.tokenize(lowered)]
             return struct.pack(f"<{len(ids)}I", *ids)
         stem = word.rstrip(_MARKS)
-        if len(stem) not in (0, len(word)) and stem.decode()[-1].isalnum():
+        # the tokenizer normalises first, which can turn the last letter into one with a combining mark behind it
+        if len(stem) not in (0, len(word)) and unicodedata.normalize("NFC", stem.decode()).lower()[-1].isalnum():
             return self._known(stem) + self._known(word[len(stem) :])
         if lowered.isalpha() and max(lowered) < "\u0250":
             ids = [u.id for u in self.merges.tokenize("".join([self.letters[b] for b in lowered.encode()]))]

@@ -18,8 +18,10 @@ from transfergraph.llm import (
     repeated_spans,
     simhash,
     source_mix,
+    text_divergence,
     toxicity,
     url_rules,
+    vector_codes,
     vector_links,
 )
 
@@ -84,3 +86,14 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fifth."""
     return toxicity.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def usual_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are long enough, do not repeat themselves and read like their language."""
+    judged = text_divergence.judge_documents(read_table(spark, data_dir, "documents"))
+    return judged.drop("class_distance", "word_distance")
+
+
+def short_vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every vector, and what the codes lose."""
+    return vector_codes.encode_vectors(read_table(spark, data_dir, "embeddings"))

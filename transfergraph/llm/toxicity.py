@@ -4,6 +4,8 @@
 texts and practically never in others.  A stem is extended letter by letter as
 long as nearly all its documents agree on the next one; ``$`` stands for the
 end of a word, so ``trash$`` is a whole word and ``lowei`` any word so begun.
+A few distinct toxic texts are enough for a rare term, provided that no other stem
+explains them; copies of a text count once.
 
 **Matching.**  The stems form a trie.  A Levenshtein automaton runs over it:
 its states are sets of (trie node, edits so far), built when first met, so a
@@ -34,14 +36,15 @@ THRESHOLD = 0.5
 SAMPLE_PER_CLASS = 4000
 END = "$"
 MIN_STEM = 4
-# A stem needs this many toxic documents, this share of the toxic ones, and this share of all its (class-weighted) documents to be toxic.
+# A stem needs this many distinct toxic texts, and this share of all its (class-weighted) texts to be toxic.
 MIN_DOCUMENTS = 4
-MIN_COVERAGE = 0.02
 MIN_PRECISION = 0.98
-# A document with this many chosen stems needs no more.
+# A text with this many chosen stems needs no more.  Stems in less than this share of the toxic texts are rare:
+# chance alone gives some of them, so only texts without any other stem speak for them.
 EXPLAINED = 3
-# Word beginnings considered, the ones in most toxic documents first.
-MAX_CANDIDATES = 4000
+RARE = 0.02
+# Word beginnings of up to this many letters are counted, and every whole word of any length.
+LONGEST_BEGINNING = 24
 # A stem grows by a letter while this share of its documents goes along.
 AGREEMENT = 0.9
 # Words on each side of a match that tell quotation from abuse.
@@ -179,13 +182,19 @@ def score_text(text: str | None, lexicon: FuzzyLexicon) -> float:
     return 1 - clean * (1 - QUOTED_WEIGHT * quoted)
 
 
-def _count_prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _beginnings(text: str) -> set[str]:
+    """The whole words of a text and their beginnings, each once."""
+    words = set(_WORD.findall(text.lower()))
+    begun = {(w + END)[:n] for w in words for n in range(MIN_STEM, min(len(w), LONGEST_BEGINNING) + 1)}
+    return begun | {w + END for w in words if len(w) + 1 >= MIN_STEM}
+
+
+def _count_beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents of each class by the beginnings of their words."""
     for batch in batches:
         counts = {0: Counter(), 1: Counter()}
         for text, label in zip(batch["text"], batch["label"], strict=True):
-            words = set(_WORD.findall(text.lower()))
-            counts[label].update({(w + END)[:n] for w in words for n in range(MIN_STEM, min(len(w), 24) + 2)})
+            counts[label].update(_beginnings(text))
         stems = list(counts[0].keys() | counts[1].keys())
         yield pd.DataFrame({"stem": stems, "toxic": [counts[1][s] for s in stems], "other": [counts[0][s] for s in stems]})
 
@@ -206,15 +215,16 @@ def _grow(counts: dict[str, int]) -> set[str]:
     return grown
 
 
-def _cover(documents: dict[str, set]) -> list[str]:
-    """Stems that each help to explain several toxic documents which few stems before them do.
+def _cover(documents: dict[str, set], rare: float) -> list[str]:
+    """Stems that each help to explain several toxic texts which few stems before them do, or none if the stem is rare.
 
-    Copies of one toxic text share all their words; only words that toxic
+    Near copies of one toxic text share nearly all their words; only words that toxic
     texts of other content share as well come through.
     """
     chosen, covered = [], Counter()
     for stem in sorted(documents, key=lambda s: (-len(documents[s]), s)):
-        if sum(covered[d] < EXPLAINED for d in documents[stem]) >= MIN_DOCUMENTS:
+        enough = EXPLAINED if len(documents[stem]) >= rare else 1
+        if sum(covered[d] < enough for d in documents[stem]) >= MIN_DOCUMENTS:
             chosen.append(stem)
             covered.update(documents[stem])
     return chosen
@@ -231,19 +241,18 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_per_class: int = SA
     Without labelled toxic documents the list is empty and every text scores 0.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
-    sample = scratch.table(training_sample(docs, labels, "toxic", sample_per_class))
+    drawn = training_sample(docs, labels, "toxic", sample_per_class)
+    sample = scratch.table(drawn.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
     size = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not size.get(1):
         return []
     weight = size[1] / max(size.get(0, 0), 1)
     share = F.col("toxic") / (F.col("toxic") + F.col("other") * weight)
     counted = (
-        sample.mapInPandas(_count_prefixes, "stem string, toxic bigint, other bigint")
+        sample.mapInPandas(_count_beginnings, "stem string, toxic bigint, other bigint")
         .groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where((F.col("toxic") >= max(MIN_DOCUMENTS, MIN_COVERAGE * size[1])) & (share >= MIN_PRECISION))
-        .orderBy(F.col("toxic").desc(), "stem")
-        .limit(MAX_CANDIDATES)
+        .where((F.col("toxic") >= MIN_DOCUMENTS) & (share >= MIN_PRECISION))
     )
     grown = _grow({r["stem"]: r["toxic"] for r in counted.collect()})
 
@@ -251,14 +260,13 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_per_class: int = SA
         for batch in batches:
             found = []
             for number, text in zip(batch["doc_id"], batch["text"], strict=True):
-                begun = {(w + END)[:n] for w in set(_WORD.findall(text.lower())) for n in range(MIN_STEM, min(len(w), 24) + 2)}
-                found += [(stem, number) for stem in begun & grown]
+                found += [(stem, number) for stem in _beginnings(text) & grown]
             yield pd.DataFrame(found, columns=["stem", "doc_id"])
 
     documents: dict[str, set] = {}
     for row in sample.where("label = 1").mapInPandas(holders, "stem string, doc_id bigint").toLocalIterator():
         documents.setdefault(row["stem"], set()).add(row["doc_id"])
-    stems = [Stem(s, e, 1.0) for s in _cover(documents) for e in range(_allowed_edits(s) + 1)]
+    stems = [Stem(s, e, 1.0) for s in _cover(documents, RARE * size[1]) for e in range(_allowed_edits(s) + 1)]
 
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         together, each = FuzzyLexicon(stems), [FuzzyLexicon([s]) for s in stems]
