@@ -52,10 +52,6 @@ def text_measures(docs: DataFrame) -> DataFrame:
         packed.alias("packed"),
         lines.alias("lines"),
     )
-    windows = F.transform(
-        F.sequence(F.lit(2), F.size("words") - 1),
-        lambda i: F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), F.get("words", i)),
-    )
     counted = read.select(
         "doc_id",
         "lang",
@@ -65,20 +61,26 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.char_length("packed").cast("bigint").alias("word_chars"),
         (F.char_length("packed") - F.char_length(_strip(F.col("packed"), SYMBOLS))).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        F.when(F.size("words") >= 3, windows).otherwise(F.array().cast("array<string>")).alias("windows"),
     )
     return _with_classes(_with_repeats(counted))
 
 
 def _with_repeats(counted: DataFrame) -> DataFrame:
-    """Words inside windows that occur more than once: equal windows are neighbours once sorted."""
-    repeated = F.size(F.array_distinct("windows")) < F.size("windows")
-    placed = F.sort_array(F.transform("windows", lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
-    twin = lambda x, k: (F.get("placed", k - 1)["w"] == x["w"]) | (F.get("placed", k + 1)["w"] == x["w"])
+    """Words inside windows that occur more than once: equal windows are neighbours once sorted.
+
+    Windows are told apart by 64-bit hashes.  Two different windows of one text share a hash
+    once in 10**13 texts of a thousand words.
+    """
+    starts = F.sequence(F.lit(0), F.size("words") - 3)
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)))
+    repeated = F.size(F.array_distinct("hashes")) < F.size("hashes")
+    placed = F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    twin = lambda x, k: (F.get("placed", k - 1)["h"] == x["h"]) | (F.get("placed", k + 1)["h"] == x["h"])
     steps = lambda i, k: F.when(k == 0, 3).otherwise(F.least(F.lit(3), i - F.get("places", k - 1)))
     return (
-        counted.withColumn("placed", F.when(repeated, placed))
-        .drop("windows")
+        counted.withColumn("hashes", F.when(F.size("words") > 3, hashes))
+        .withColumn("placed", F.when(repeated, placed))
+        .drop("hashes")
         .withColumn(
             "places",
             F.sort_array(F.transform(F.filter("placed", lambda x, k: F.coalesce(twin(x, k), F.lit(False))), lambda x: x["i"])),
@@ -158,7 +160,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     references = Scratch(docs.sparkSession, "language-references").table(language_references(docs))
     judged = text_measures(docs).join(references, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
-    lowered = judged.withColumn("words", F.transform("words", F.lower))
+    # the few common words are picked out first, so that each of them is counted in a short list
+    lowered = judged.withColumn(
+        "words", F.filter(F.transform("words", F.lower), lambda w: F.array_contains("common", w))
+    )
     found = F.transform("common", lambda w: F.size("words") - F.size(F.array_remove("words", w)))
     counted = lowered.withColumn("found", found)
     others = F.col("n_words") - F.aggregate("found", F.lit(0), lambda a, b: a + b)
