@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from transfergraph.functions.fingerprint import fingerprint, party_id
 from transfergraph.functions.parsing import int_as_long, parse_double, parse_long
-from transfergraph.operators import circular_flows
+from transfergraph.operators import circular_flows, communities
 from transfergraph.operators import components as cc
-from transfergraph.operators import quality, reports, triangles
+from transfergraph.operators import cores, name_matches, passed_on, quality, reach, reports, triangles
+from transfergraph.operators import round_trips as trips
 from transfergraph.operators.graph import graph_edges as to_graph_edges
 from transfergraph.operators.graph import graph_vertices as to_graph_vertices
 from transfergraph.operators import deliveries, split_parties
@@ -49,6 +50,7 @@ from transfergraph.plans.prepare import prepare_graph as run_prepare
 from transfergraph.plans.run import run_all as run_whole_job
 from transfergraph.session import checkpoint_root, cut_lineage
 from transfergraph.streaming import intrabank as streams
+from transfergraph.streaming.late_edges import stream_late_edges
 from transfergraph.sinks import tables
 from transfergraph.sinks.keyvalue import export_lookup as upsert_lookup
 from transfergraph.sinks.keyvalue import FolderStore, NodeStores, store_from_conf
@@ -299,6 +301,31 @@ def circular_flow_groups(spark: SparkSession, feed_dir: str) -> DataFrame:
     return circular_flows.circular_flow_groups(_graph(spark, feed_dir))
 
 
+def party_communities(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every party's community: at most 100 parties that mostly trade with each other."""
+    return communities.party_communities(_graph(spark, feed_dir))
+
+
+def dense_cores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The densest core that each party belongs to, and its group there."""
+    return cores.dense_cores(_graph(spark, feed_dir))
+
+
+def party_reach(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """About how many parties money from each party can reach within four transfers."""
+    return reach.party_reach(_graph(spark, feed_dir))
+
+
+def match_name_only_parties(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Parties known only by name with the parties they probably are."""
+    return name_matches.match_name_only_parties(vertex_table(spark, feed_dir))
+
+
+def unusual_amounts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Transfers of more than ten times what their sender usually sends."""
+    return passed_on.unusual_amounts(cut_lineage(valid_edges(spark, feed_dir)))
+
+
 def hubs(spark: SparkSession, feed_dir: str) -> DataFrame:
     return triangles.hubs(triangle_count(spark, feed_dir))
 
@@ -520,6 +547,16 @@ def trace_clearing_funds(spark: SparkSession, feed_dir: str) -> DataFrame:
     return deliveries.trace_funds(_daily_edges(spark, feed_dir), CLEARING_ACCOUNT)
 
 
+def pass_through_transfers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Transfers in and out of one party within 72 hours and of nearly the same amount."""
+    return passed_on.pass_through_transfers(_daily_edges(spark, feed_dir))
+
+
+def round_trips(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Money that returns to its sender within 30 days over up to five transfers."""
+    return trips.round_trips(_daily_edges(spark, feed_dir))
+
+
 def link_split_parties(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Graph vertices that are one party under its account number and its tax or identity number."""
     intrabank = [("senderaccountnumber", "sendertaxnumber"), ("receiveraccountnumber", "receivertaxnumber")]
@@ -552,12 +589,12 @@ def _stream_home(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{job}-{key}"
 
 
-def _stream_source(feed_dir: str) -> str:
-    """Glob of arriving intrabank files: ``intrabank.parquet`` and later ones such as ``intrabank-2.parquet``.
+def _stream_source(feed_dir: str, channel: Channel = INTRABANK) -> str:
+    """Glob of a feed's arriving files: for instance ``intrabank.parquet`` and later ones such as ``intrabank-2.parquet``.
 
     Feeds whose names merely begin alike do not fit.
     """
-    return f"{feed_dir.rstrip('/')}/{INTRABANK.table}[.-]*parquet"
+    return f"{feed_dir.rstrip('/')}/{channel.table}[.-]*parquet"
 
 
 def stream_intrabank_edges(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -576,3 +613,9 @@ def stream_component_updates(spark: SparkSession, feed_dir: str) -> DataFrame:
     source = _stream_source(feed_dir)
     home = _stream_home(spark, "labels", source)
     return streams.stream_component_labels(spark, source, f"{home}/labels", f"{home}/checkpoint")
+
+
+def stream_intrabank_edges_late(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Edges of daily deliveries that were booked more than seven days behind the newest transfer before them."""
+    source = _stream_source(feed_dir, deliveries.INTRABANK_DAILY)
+    return stream_late_edges(spark, source, _stream_home(spark, "late", source))
