@@ -118,7 +118,8 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> Da
     weight = F.floor(F.lit(DOCUMENT_WEIGHT) / F.greatest(F.size("words"), F.lit(1)))
     classes = measured.groupBy("lang").agg(
         F.array(*[median(i) for i in range(len(CLASSES) + 1)]).alias("classes"),
-        F.sum(F.size("words") * weight).alias("all_words"),
+        # the words of a document weigh this together, but for rounding; counting them again would cost another split
+        (F.count_if(characters > 0) * DOCUMENT_WEIGHT).alias("all_words"),
     )
     counts = (
         measured.select("lang", weight.alias("weight"), F.explode("words").alias("word"))
@@ -162,7 +163,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     judged = text_measures(docs).join(references, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
     # the few common words are picked out first, so that each of them is counted in a short list
     lowered = judged.withColumn(
-        "words", F.filter(F.transform("words", F.lower), lambda w: F.array_contains("common", w))
+        "words", F.transform(F.filter("words", lambda w: F.array_contains("common", F.lower(w))), F.lower)
     )
     found = F.transform("common", lambda w: F.size("words") - F.size(F.array_remove("words", w)))
     counted = lowered.withColumn("found", found)
