@@ -1,7 +1,6 @@
 """Result tables and the key-value export."""
 
-import socket
-import threading
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from transfergraph import jobs
 from transfergraph.operators.other_channels import CHEQUE_RESOLVED
 from transfergraph.plans.prepare import prepare_graph
 from transfergraph.sinks import keyvalue, tables
-from transfergraph.sinks.keyvalue import FolderStore, KeyValueConnection, KeyValueStore, encode_command, upsert_pairs
+from transfergraph.sinks.keyvalue import LookupFolder, LookupServer
 
 
 def test_overwrite_replaces_whole_table(spark):
@@ -42,143 +41,85 @@ def test_columns_are_written_in_table_order(spark):
     assert tables.save_components(swapped, "cc_order").first().asDict() == {"vertexid": 7, "componentid": 3}
 
 
-def test_folder_store_upserts_and_keeps_other_keys(spark, tmp_path):
-    store = FolderStore(str(tmp_path / "kv"))
-    first = spark.createDataFrame([("1", "-5"), ("2", "-5"), ("9", "9")], "key string, value string")
-    assert upsert_pairs(first, store, batch_size=2) == 3
+def test_folder_upserts_and_keeps_other_keys(spark, tmp_path):
+    store = LookupFolder(str(tmp_path / "kv"))
+    store.upsert(spark.createDataFrame([("1", "-5"), ("2", "-5"), ("9", "9")], "key string, value string"))
     second = spark.createDataFrame([("1", "-7"), ("2", "-7")], "key string, value string")
-    upsert_pairs(second, store)
-    upsert_pairs(second, store)
+    store.upsert(second)
+    store.upsert(second)
+    store.upsert(second.limit(0))
     keys = spark.createDataFrame([("1",), ("2",), ("9",), ("404",)], "key string")
-    assert dict(store.read(spark, keys).collect()) == {"1": "-7", "2": "-7", "9": "9"}
+    assert dict(store.read(keys).select("key", "value").collect()) == {"1": "-7", "2": "-7", "9": "9"}
 
 
-def test_batches_are_bounded_and_connections_closed(spark, tmp_path):
-    log = tmp_path / "log"
-    log.mkdir()
+def test_each_key_goes_to_its_node(spark, tmp_path):
+    store = LookupFolder(str(tmp_path / "nodes"), nodes=3)
+    known = {"1": 9842, "-1": 5832, "123456789": 12739, "-7477632427391525529": 10525}
+    pairs = spark.createDataFrame([(key, "x") for key in known], "key string, value string")
+    for _ in range(2):
+        held = {r["key"]: (r["slot"], r["node"]) for r in keyvalue.export_lookup(pairs, store).collect()}
+        assert held == {"1": (9842, 2), "-1": (5832, 2), "123456789": (12739, 3), "-7477632427391525529": (10525, 2)}
+    in_third = spark.read.parquet(str(tmp_path / "nodes" / "node=3")).select("key").distinct()
+    assert [r["key"] for r in in_third.collect()] == ["123456789"]
 
-    class Recording(KeyValueStore):
-        def __init__(self, folder, fail_after=None):
-            self.folder, self.fail_after = folder, fail_after
 
-        def connect(self, run_stamp):
-            folder, fail_after = self.folder, self.fail_after
+def test_nodes_share_the_slots_evenly(spark):
+    slots = spark.createDataFrame([(s,) for s in (0, 5460, 5461, 10922, 10923, 16383)], "slot int")
+    assert [r[0] for r in slots.select(keyvalue.node_of_slot(F.col("slot"), 3)).collect()] == [1, 1, 2, 2, 3, 3]
 
-            class Conn(KeyValueConnection):
-                sent = 0
 
-                def set_many(self, pairs):
-                    assert len(pairs) <= 3
-                    if fail_after is not None and self.sent >= fail_after:
-                        raise RuntimeError("store went away")
-                    self.sent += len(pairs)
+def made_up_store(folder, fail=False):
+    """Makes clients that stand in for those of a store: each key is kept as a file, closing is logged."""
 
-                def close(self):
-                    import uuid
+    class Pipeline:
+        def __init__(self):
+            self.commands = []
 
-                    (folder / f"closed-{uuid.uuid4().hex}").write_text(str(self.sent))
+        def set(self, key, value):
+            self.commands.append(lambda: bool((folder / f"key {key}").write_text(value)))
 
-            return Conn()
+        def get(self, key):
+            file = folder / f"key {key}"
+            self.commands.append(lambda: file.read_text() if file.exists() else None)
 
-    pairs = spark.createDataFrame([(str(i), "x") for i in range(20)], "key string, value string").repartition(2)
-    assert upsert_pairs(pairs, Recording(log), batch_size=3) == 20
-    closed = list(log.glob("closed-*"))
-    assert sum(int(p.read_text()) for p in closed) == 20
+        def execute(self):
+            assert 0 < len(self.commands) <= 3
+            if fail:
+                raise ConnectionError("store went away")
+            return [command() for command in self.commands]
 
-    failing = tmp_path / "failing"
-    failing.mkdir()
-    with pytest.raises(Exception):
-        upsert_pairs(pairs.coalesce(1), Recording(failing, fail_after=3), batch_size=3)
-    assert list(failing.glob("closed-*"))
-
-
-def test_redis_command_encoding():
-    assert encode_command("SET", "1", "-5") == b"*3\r\n$3\r\nSET\r\n$1\r\n1\r\n$2\r\n-5\r\n"
-    assert encode_command("SELECT", "1") == b"*2\r\n$6\r\nSELECT\r\n$1\r\n1\r\n"
-
-
-def made_up_node(address, cluster):
-    """The client's end of a socket pair; a thread at the other end answers like a server of the cluster.
-
-    ``cluster`` maps addresses to ``(first slot, last slot, data)``; one address alone is a plain server.
-    """
-    client, server = socket.socketpair()
-
-    def bulk(value):
-        return b"$-1\r\n" if value is None else b"$%d\r\n%s\r\n" % (len(value), value.encode())
-
-    def answer(command, *args):
-        low, high, data = cluster[address]
-        if command == "CLUSTER":
-            if len(cluster) == 1:
-                return b"-ERR This instance has cluster support disabled\r\n"
-            # the listing is old: it gives every slot to the first node
-            first = min(cluster)
-            return b"*1\r\n*3\r\n:0\r\n:16383\r\n*2\r\n" + bulk(first[0]) + b":%d\r\n" % first[1]
-        if command == "SELECT":
-            return b"+OK\r\n"
-        slot = keyvalue.key_slot(args[0])
-        if not low <= slot <= high:
-            host, port = next(a for a, (lo, hi, _) in cluster.items() if lo <= slot <= hi)
-            return f"-MOVED {slot} {host}:{port}\r\n".encode()
-        if command == "SET":
-            data[args[0]] = args[1]
-            return b"+OK\r\n"
-        return bulk(data.get(args[0]))
-
-    def serve():
-        requests = keyvalue._ReplyReader(server)
-        try:
-            while True:
-                server.sendall(answer(*requests.read()))
-        except ConnectionError:
-            requests.close()
-            server.close()
-
-    threading.Thread(target=serve, daemon=True).start()
-    return client
-
-
-@pytest.mark.parametrize("nodes", [1, 3])
-def test_redis_keys_go_to_their_nodes(nodes):
-    step = -(-keyvalue.CLUSTER_SLOTS // nodes)
-    cluster = {("node", 7000 + i): (i * step, (i + 1) * step - 1, {}) for i in range(nodes)}
-    connection = keyvalue._RedisConnection("node", 7000, 1, lambda address: made_up_node(address, cluster))
-    pairs = {str(k * 7919 - 50_000): str(k) for k in range(40)}
-    connection.set_many(list(pairs.items()))
-    assert connection.get_many([*pairs, "absent"]) == [*pairs.values(), None]
-    connection.set_many([])
-    connection.close()
-    assert all(data for _, _, data in cluster.values())
-    assert {k: v for _, _, data in cluster.values() for k, v in data.items()} == pairs
-
-
-def test_cluster_slots_of_known_keys():
-    known = {"1": 9842, "-1": 5832, "123456789": 12739, "-7477632427391525529": 10525}
-    assert {key: keyvalue.key_slot(key) for key in known} == known
-    assert [keyvalue.node_of_slot(s, 3) for s in (0, 5460, 5461, 10922, 10923, 16383)] == [0, 0, 1, 1, 2, 2]
+    class Client:
+        def pipeline(self, transaction):
+            return Pipeline()
 
+        def close(self):
+            (folder / f"closed {uuid.uuid4().hex}").touch()
+
+    return lambda url: Client()
 
-def test_each_node_holds_its_own_keys(spark, tmp_path):
-    store = keyvalue.NodeStores([FolderStore(str(tmp_path / str(n))) for n in range(3)])
-    pairs = spark.createDataFrame([("1", "a"), ("-1", "b"), ("123456789", "c")], "key string, value string")
-    for _ in range(2):
-        rows = keyvalue.export_lookup(pairs, store, batch_size=2).collect()
-        assert sorted(map(tuple, rows)) == [("-1", "b", 5832, 2), ("1", "a", 9842, 2), ("123456789", "c", 12739, 3)]
 
+def test_server_gets_bounded_batches_and_clients_are_closed(spark, tmp_path):
+    pairs = spark.createDataFrame([(str(i), f"v{i}") for i in range(20)], "key string, value string").repartition(2)
+    store = LookupServer("redis://cachehost", made_up_store(tmp_path), batch_size=3)
+    store.upsert(pairs)
+    assert len(list(tmp_path.glob("key *"))) == 20 and len(list(tmp_path.glob("closed *"))) == 2
+    wanted = pairs.select("key").union(spark.createDataFrame([("absent",)], "key string"))
+    assert dict(store.read(wanted).collect()) == {str(i): f"v{i}" for i in range(20)}
 
-def test_keys_with_braces():
-    assert keyvalue.key_slot("{user}.a") == keyvalue.key_slot("user") != keyvalue.key_slot("{}user")
+    failing = tmp_path / "failing"
+    failing.mkdir()
+    with pytest.raises(Exception, match="store went away"):
+        LookupServer("redis://cachehost", made_up_store(failing, fail=True), batch_size=3).upsert(pairs)
+    assert list(failing.glob("closed *")) and not list(failing.glob("key *"))
 
 
 def test_store_from_conf(spark):
     spark.conf.set(keyvalue.STORE_CONF, "redis://cachehost:6380/1")
     try:
-        store = keyvalue.store_from_conf(spark)
-        assert (store.host, store.port, store.db) == ("cachehost", 6380, 1)
+        assert keyvalue.store_from_conf(spark).url == "redis://cachehost:6380/1"
     finally:
         spark.conf.unset(keyvalue.STORE_CONF)
-    assert isinstance(keyvalue.store_from_conf(spark), FolderStore)
+    assert isinstance(keyvalue.store_from_conf(spark), LookupFolder)
 
 
 def test_saved_edges_are_counted_in_the_write(spark, data_dir, tmp_path):

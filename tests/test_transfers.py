@@ -11,7 +11,7 @@ from transfergraph.operators.transfers import (
 )
 from transfergraph.plans.analyze import analyze_graph
 from transfergraph.plans.prepare import prepare_graph
-from transfergraph.sinks.keyvalue import FolderStore
+from transfergraph.sinks.keyvalue import LookupFolder
 from transfergraph.sources.channels import INTRABANK, KASOUTGOING, MONEYGRAM, read_feed
 
 
@@ -117,7 +117,7 @@ def test_prepare_and_analyze_hand_worked_rows(spark, tmp_path):
     )
     assert vertices == want_vertices
 
-    store = FolderStore(str(tmp_path / "lookup"))
+    store = LookupFolder(str(tmp_path / "lookup"))
     result = {r["vertexid"]: r for r in analyze_graph(spark, store=store).collect()}
     assert set(result) == {pid("1001"), pid("1002"), pid("13"), pid("11"), pid("22")}
     big = min(pid("1001"), pid("1002"), pid("13"))
@@ -129,7 +129,7 @@ def test_prepare_and_analyze_hand_worked_rows(spark, tmp_path):
     assert all(r["triangles"] == 0 for r in result.values())
     assert abs(sum(r["rank"] for r in result.values()) - 5.0) < 1e-9
     assert spark.table("hub").count() == 0
-    lookup = {r["key"]: r["value"] for r in store.read(spark, spark.table("cc").select(F.col("vertexid").cast("string").alias("key"))).collect()}
+    lookup = {r["key"]: r["value"] for r in store.read(spark.table("cc").select(F.col("vertexid").cast("string").alias("key"))).collect()}
     assert lookup == {str(v): str(r["componentid"]) for v, r in result.items()}
 
     # a second run replaces every table with the same content

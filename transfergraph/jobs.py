@@ -53,7 +53,7 @@ from transfergraph.streaming import intrabank as streams
 from transfergraph.streaming.late_edges import stream_late_edges
 from transfergraph.sinks import tables
 from transfergraph.sinks.keyvalue import export_lookup as upsert_lookup
-from transfergraph.sinks.keyvalue import FolderStore, NodeStores, store_from_conf
+from transfergraph.sinks.keyvalue import LookupFolder, store_from_conf
 from transfergraph.sources.channels import (
     ALL_CHANNELS,
     CHEQUE,
@@ -500,7 +500,8 @@ def save_hubs(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def export_lookup(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Upsert the component lookup into the configured store and read it back."""
-    return upsert_lookup(component_lookup(spark, feed_dir), store_from_conf(spark))
+    lookup = cut_lineage(component_lookup(spark, feed_dir))
+    return upsert_lookup(lookup, store_from_conf(spark)).select("key", "value")
 
 
 def prepare_graph(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -518,9 +519,9 @@ def prepare_all_channels(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def export_lookup_to_nodes(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Upsert the component lookup into three folder stores that share the key slots, and read it back."""
-    home = f"{checkpoint_root(spark)}/lookupnodes"
-    return upsert_lookup(component_lookup(spark, feed_dir), NodeStores([FolderStore(f"{home}/{n}") for n in (1, 2, 3)]))
+    """Write the component lookup for a store of three nodes, each key to its node, and read it back."""
+    lookup = cut_lineage(component_lookup(spark, feed_dir))
+    return upsert_lookup(lookup, LookupFolder(f"{checkpoint_root(spark)}/lookupbynode", nodes=3))
 
 
 # ---------------------------------------------------------- daily deliveries

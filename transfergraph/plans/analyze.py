@@ -12,7 +12,7 @@ from transfergraph.operators.graph import graph_edges
 from transfergraph.operators.pagerank import pagerank
 from transfergraph.operators.reports import component_lookup
 from transfergraph.operators.triangles import hubs, triangle_count
-from transfergraph.sinks.keyvalue import KeyValueStore, export_lookup, store_from_conf
+from transfergraph.sinks.keyvalue import LookupStore, export_lookup, store_from_conf
 from transfergraph.sinks.tables import save_components, save_hubs, save_ranks
 
 
@@ -22,7 +22,7 @@ def analyze_graph(
     component_table: str = "cc",
     rank_table: str = "rank",
     hub_table: str = "hub",
-    store: KeyValueStore | None = None,
+    store: LookupStore | None = None,
     saved_edges: DataFrame | None = None,
 ) -> DataFrame:
     """Compute and save components, PageRank and hubs; export the component lookup.

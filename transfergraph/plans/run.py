@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transfergraph.plans.analyze import analyze_graph
 from transfergraph.plans.prepare import prepare_graph
-from transfergraph.sinks.keyvalue import KeyValueStore
+from transfergraph.sinks.keyvalue import LookupStore
 
 
 def run_all(
     spark: SparkSession,
     intrabank_source: str | DataFrame,
     kasoutgoing_source: str | DataFrame,
-    store: KeyValueStore | None = None,
+    store: LookupStore | None = None,
 ) -> DataFrame:
     """Run preparation, then analysis of the very version of the edge table that it saved.
 

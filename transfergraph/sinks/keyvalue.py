@@ -1,362 +1,133 @@
-"""Export of the party-to-component lookup into a key-value store.
+"""Export of the party-to-component lookup for key-value stores.
 
 Online systems look a party up by its id, so every ``(key, value)`` pair is
-upserted as plain strings: no prefix, no expiry, no deletion of keys the run
-does not write.  Writes happen on the executors, partition by partition, in
-bounded batches; every batch is sent and acknowledged before the next, and the
-connection is closed even when a write fails.  Writes are upserts of
-deterministic values, so a retried task or a rerun leaves the same store.
-
-A store is a small picklable description (the executors rebuild the
-connection from it):
-
-* :class:`RedisStore` speaks the Redis protocol (pipelined ``SET`` and ``GET``)
-  to one server or to a cluster, where every key goes to the node that owns it.
-* :class:`FolderStore` keeps upserts as JSON-lines files, one per task, in a shared
-  folder and resolves each key to its latest write.  It stands in for the
-  server where none is reachable, e.g. in tests and local runs.
+upserted as plain strings: no prefix, no expiry, no deletion of keys that the
+run does not write.  Values are deterministic, so a retried task or a rerun
+leaves the same store.
+
+There are two targets with the same two methods, ``upsert`` and ``read``:
+
+* :class:`LookupFolder` writes the pairs as Parquet, parted by the store node that
+  owns each key, ready for bulk loading.
+* :class:`LookupServer` sends the pairs from the executors to a Redis server or
+  cluster, through the client of the ``redis`` package.
 """
 
 from __future__ import annotations
 
 import binascii
-import json
-import socket
 import time
-import uuid
-from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import closing
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from transfergraph.operators.transfers import union_all
 from transfergraph.session import require_shared, warehouse_dir
 
 DEFAULT_BATCH = 1000
 STORE_CONF = "transfergraph.lookup.store"
 CLUSTER_SLOTS = 16384
-MAX_REDIRECTS = 5
 
 
-class KeyValueConnection:
-    def set_many(self, pairs: list[tuple[str, str]]) -> None:
-        raise NotImplementedError
+@F.pandas_udf(IntegerType())
+def key_slot(keys: pd.Series) -> pd.Series:
+    """Cluster slot of a key without braces: its CRC-16, modulo the number of slots."""
+    return keys.map(lambda key: binascii.crc_hqx(key.encode("utf-8"), 0) % CLUSTER_SLOTS).astype("int32")
 
-    def close(self) -> None:
-        raise NotImplementedError
 
+def node_of_slot(slot: Column, nodes: int) -> Column:
+    """Which of several nodes, from 1, owns a slot when they share the slots evenly."""
+    starts = [round(n * CLUSTER_SLOTS / nodes) for n in range(1, nodes)]
+    return reduce(lambda node, start: node + (slot >= start).cast("int"), starts, F.lit(1))
 
-class KeyValueStore:
-    """Picklable store description; ``connect`` runs on the executors."""
 
-    def connect(self, run_stamp: int) -> KeyValueConnection:
-        raise NotImplementedError
+class LookupFolder:
+    """Pairs as Parquet files in a shared folder, with a subfolder for each node.
 
-    def read(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
-        """``(key, value)`` as stored, for the given ``key`` rows."""
-        raise NotImplementedError
-
-
-# ----------------------------------------------------------------- Redis
-
-
-def encode_command(*args: str | bytes) -> bytes:
-    """A command in the Redis serialization protocol (array of bulk strings)."""
-    out = [b"*%d\r\n" % len(args)]
-    for a in args:
-        data = a if isinstance(a, bytes) else str(a).encode("utf-8")
-        out.append(b"$%d\r\n%s\r\n" % (len(data), data))
-    return b"".join(out)
-
-
-def key_slot(key: str) -> int:
-    """Cluster slot of a key: CRC-16 of the key, or of the part in its first non-empty braces."""
-    data = key.encode("utf-8")
-    start = data.find(b"{")
-    end = data.find(b"}", start + 1)
-    if start >= 0 and end > start + 1:
-        data = data[start + 1 : end]
-    return binascii.crc_hqx(data, 0) % CLUSTER_SLOTS
-
-
-class StoreError(RuntimeError):
-    """An error reply of the server."""
-
-
-class _ReplyReader:
-    def __init__(self, sock: socket.socket):
-        self._file = sock.makefile("rb")
-
-    def read(self):
-        line = self._file.readline()
-        if not line:
-            raise ConnectionError("connection closed by the key-value store")
-        kind, rest = line[:1], line[1:-2]
-        if kind == b"+":
-            return rest.decode()
-        if kind == b"-":
-            return StoreError(rest.decode())
-        if kind == b":":
-            return int(rest)
-        if kind == b"$":
-            n = int(rest)
-            if n < 0:
-                return None
-            data = self._file.read(n + 2)
-            return data[:-2].decode("utf-8")
-        if kind == b"*":
-            return [self.read() for _ in range(int(rest))]
-        raise RuntimeError(f"unexpected reply from key-value store: {line!r}")
-
-    def close(self):
-        self._file.close()
-
-
-class _Node:
-    def __init__(self, sock: socket.socket):
-        self._sock = sock
-        self._replies = _ReplyReader(sock)
-
-    def call(self, *commands: bytes) -> list:
-        """Send all commands at once and return their replies, error replies included."""
-        self._sock.sendall(b"".join(commands))
-        return [self._replies.read() for _ in commands]
-
-    def close(self):
-        try:
-            self._replies.close()
-        finally:
-            self._sock.close()
-
-
-class _RedisConnection(KeyValueConnection):
-    def __init__(self, host: str, port: int, db: int, open_socket: Callable[[tuple[str, int]], socket.socket]):
-        self._open = open_socket
-        self._first = (host, port)
-        self._nodes: dict[tuple[str, int], _Node] = {}
-        self._owners = [self._first] * CLUSTER_SLOTS
-        ranges = self._node(self._first).call(encode_command("CLUSTER", "SLOTS"))[0]
-        if not isinstance(ranges, StoreError):
-            for start, end, master, *_ in ranges:
-                # a node that does not know its own name leaves it out
-                self._owners[start : end + 1] = [(master[0] or host, master[1])] * (end + 1 - start)
-        elif db:
-            self._checked(self._node(self._first).call(encode_command("SELECT", str(db)))[0])
-
-    def _node(self, address: tuple[str, int]) -> _Node:
-        if address not in self._nodes:
-            self._nodes[address] = _Node(self._open(address))
-        return self._nodes[address]
-
-    @staticmethod
-    def _checked(reply):
-        if isinstance(reply, StoreError):
-            raise RuntimeError(f"key-value store error: {reply}")
-        return reply
-
-    def _redirected(self, reply, command: bytes):
-        """The final reply to a command, after following the moves of its slot to other nodes."""
-        for _ in range(MAX_REDIRECTS):
-            kind, *where = str(reply).split() if isinstance(reply, StoreError) else [""]
-            if kind not in ("MOVED", "ASK"):
-                break
-            host, _, port = where[1].rpartition(":")
-            address = (host or self._first[0], int(port))
-            if kind == "MOVED":
-                self._owners[int(where[0])] = address
-                reply = self._node(address).call(command)[0]
-            else:
-                reply = self._node(address).call(encode_command("ASKING"), command)[1]
-        return self._checked(reply)
-
-    def _call_by_key(self, keys: list[str], commands: list[bytes]) -> list:
-        """Replies to one command per key, each from the node that owns the key."""
-        places = defaultdict(list)
-        for place, key in enumerate(keys):
-            places[self._owners[key_slot(key)]].append(place)
-        replies = [None] * len(keys)
-        for address, mine in places.items():
-            for place, reply in zip(mine, self._node(address).call(*[commands[i] for i in mine]), strict=True):
-                replies[place] = reply
-        return [self._redirected(reply, command) for reply, command in zip(replies, commands, strict=True)]
-
-    def set_many(self, pairs):
-        self._call_by_key([k for k, _ in pairs], [encode_command("SET", k, v) for k, v in pairs])
-
-    def get_many(self, keys: list[str]) -> list[str | None]:
-        return self._call_by_key(keys, [encode_command("GET", k) for k in keys])
-
-    def close(self):
-        while self._nodes:
-            self._nodes.popitem()[1].close()
-
-
-class RedisStore(KeyValueStore):
-    def __init__(self, host: str = "localhost", port: int = 6379, db: int = 1, timeout: float = 30.0):
-        self.host, self.port, self.db, self.timeout = host, port, db, timeout
-
-    def connect(self, run_stamp: int) -> _RedisConnection:
-        open_socket = lambda address: socket.create_connection(address, timeout=self.timeout)
-        return _RedisConnection(self.host, self.port, self.db, open_socket)
-
-    def read(self, spark, keys):
-        store = self
-
-        def lookup(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            conn = store.connect(0)
-            try:
-                for pdf in batches:
-                    for start in range(0, len(pdf), DEFAULT_BATCH):
-                        chunk = pdf["key"].iloc[start : start + DEFAULT_BATCH].tolist()
-                        yield pd.DataFrame({"key": chunk, "value": conn.get_many(chunk)})
-            finally:
-                conn.close()
-
-        return keys.select("key").mapInPandas(lookup, "key string, value string").where(F.col("value").isNotNull())
-
-
-# ---------------------------------------------------------------- folder
-
-
-class _FolderConnection(KeyValueConnection):
-    """Writes one file, which readers see once it is closed."""
-
-    def __init__(self, path: str, run_stamp: int):
-        self._path, self._stamp = path, run_stamp
-        self._out = None
-
-    def set_many(self, pairs):
-        if not pairs:
-            return
-        if self._out is None:
-            import pyarrow.fs as pafs
-
-            self._fs, root = pafs.FileSystem.from_uri(self._path)
-            self._fs.create_dir(root, recursive=True)
-            self._name = f"{root}/batch-{self._stamp:020d}-{uuid.uuid4().hex}.json"
-            self._out = self._fs.open_output_stream(f"{self._name}.inprogress")
-        body = "".join(json.dumps({"key": k, "value": v, "stamp": self._stamp}) + "\n" for k, v in pairs)
-        self._out.write(body.encode("utf-8"))
-
-    def close(self):
-        if self._out is not None:
-            self._out.close()
-            self._fs.move(f"{self._name}.inprogress", self._name)
-            self._out = None
-
-
-class FolderStore(KeyValueStore):
-    def __init__(self, path: str):
-        if "://" in path:
-            self.path = path
-        elif path.startswith("file:"):
-            self.path = "file://" + path[len("file:") :]
-        else:
-            self.path = f"file://{path}"
-
-    def connect(self, run_stamp: int) -> _FolderConnection:
-        return _FolderConnection(self.path, run_stamp)
-
-    def read(self, spark, keys):
-        try:
-            stored = spark.read.schema("key string, value string, stamp bigint").json(f"{self.path}/batch-*.json")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return keys.select("key", F.lit(None).cast("string").alias("value")).where(F.lit(False))
-        latest = stored.groupBy("key").agg(F.max_by("value", "stamp").alias("value"))
-        return latest.join(keys.select("key").distinct(), "key", "left_semi")
+    An upsert appends the pairs with its time; the latest value of a key holds.
+    """
 
+    def __init__(self, path: str, nodes: int = 1):
+        self.path, self.nodes = path, nodes
 
-class _NodesConnection(KeyValueConnection):
-    def __init__(self, nodes: list[KeyValueStore], run_stamp: int):
-        self._nodes, self._stamp = nodes, run_stamp
-        self._open: dict[int, KeyValueConnection] = {}
+    def upsert(self, pairs: DataFrame) -> None:
+        placed = pairs.select("key", "value", key_slot("key").alias("slot"), F.lit(time.time_ns()).alias("written"))
+        placed = placed.withColumn("node", node_of_slot(F.col("slot"), self.nodes))
+        placed.write.mode("append").partitionBy("node").parquet(self.path)
 
-    def set_many(self, pairs):
-        mine = defaultdict(list)
-        for key, value in pairs:
-            mine[node_of_slot(key_slot(key), len(self._nodes))].append((key, value))
-        for node, part in mine.items():
-            if node not in self._open:
-                self._open[node] = self._nodes[node].connect(self._stamp)
-            self._open[node].set_many(part)
+    def read(self, keys: DataFrame) -> DataFrame:
+        """``(key, value, slot, node)`` as stored, for the given ``key`` rows."""
+        stored = keys.sparkSession.read.schema("key string, value string, slot int, written bigint, node int")
+        wanted = stored.parquet(self.path).join(keys.select("key"), "key", "left_semi")
+        latest = wanted.groupBy("key").agg(F.max_by(F.struct("value", "slot", "node"), "written").alias("held"))
+        return latest.select("key", "held.*")
 
-    def close(self):
-        errors = []
-        while self._open:
-            try:
-                self._open.popitem()[1].close()
-            except Exception as error:  # the other connections are closed all the same
-                errors.append(error)
-        if errors:
-            raise errors[0]
 
+def redis_client(url: str):
+    """Client of one server (``redis://host:port/db``) or of a cluster (``rediscluster://host:port``)."""
+    import redis
 
-def node_of_slot(slot: int, nodes: int) -> int:
-    """Which of several nodes, from 0, owns a slot when they share the slots evenly."""
-    return next(n for n in range(nodes) if slot < round((n + 1) * CLUSTER_SLOTS / nodes))
+    if url.startswith("rediscluster://"):
+        return redis.RedisCluster.from_url(url.replace("rediscluster", "redis", 1), decode_responses=True)
+    return redis.Redis.from_url(url, decode_responses=True)
 
 
-class NodeStores(KeyValueStore):
-    """Several stores that share the slots evenly; each key lives in the one that owns its slot."""
+class LookupServer:
+    """A running store; every task opens its own client and sends bounded batches.
 
-    def __init__(self, nodes: list[KeyValueStore]):
-        self.nodes = nodes
+    ``connect`` makes the client from the url on the executors.
+    """
+
+    def __init__(self, url: str, connect: Callable = redis_client, batch_size: int = DEFAULT_BATCH):
+        self.url, self.connect, self.batch_size = url, connect, batch_size
 
-    def connect(self, run_stamp: int) -> _NodesConnection:
-        return _NodesConnection(self.nodes, run_stamp)
+    def _by_batch(self, rows: DataFrame, queue: Callable, schema: str) -> DataFrame:
+        """``queue`` puts one command per row into a pipeline; its replies become column ``value``."""
+        url, connect, size = self.url, self.connect, self.batch_size
 
-    def read(self, spark, keys):
-        """``(key, value, slot, node)`` as stored; nodes count from 1."""
+        def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            with closing(connect(url)) as client:
+                for frame in frames:
+                    for start in range(0, len(frame), size):
+                        batch = frame.iloc[start : start + size]
+                        pipeline = client.pipeline(transaction=False)
+                        for row in batch.itertuples(index=False):
+                            queue(pipeline, *row)
+                        yield pd.DataFrame({"key": batch["key"].to_numpy(), "value": pipeline.execute()})
 
-        @F.pandas_udf("int")
-        def slot(keys: pd.Series) -> pd.Series:
-            return keys.map(key_slot).astype("int32")
+        return rows.mapInPandas(send, schema)
 
-        held = [n.read(spark, keys).withColumn("node", F.lit(i)) for i, n in enumerate(self.nodes, 1)]
-        return union_all(held).select("key", "value", slot("key").alias("slot"), "node")
+    def upsert(self, pairs: DataFrame) -> None:
+        put = lambda pipeline, key, value: pipeline.set(key, value)
+        sent = self._by_batch(pairs.select("key", "value"), put, "key string, value boolean")
+        sent.write.format("noop").mode("overwrite").save()
 
+    def read(self, keys: DataFrame) -> DataFrame:
+        """``(key, value)`` as stored, for the given ``key`` rows."""
+        get = lambda pipeline, key: pipeline.get(key)
+        return self._by_batch(keys.select("key"), get, "key string, value string").where(F.col("value").isNotNull())
+
+
+LookupStore = LookupFolder | LookupServer
+
+
+def store_from_conf(spark: SparkSession) -> LookupStore:
+    """Store named by ``transfergraph.lookup.store``: the url of a server or cluster, or a folder.
 
-def store_from_conf(spark: SparkSession) -> KeyValueStore:
-    """Store named by ``transfergraph.lookup.store``: ``redis://host:port/db`` or a folder.
-
     Without the setting, a folder beside the session's warehouse is used; on a
     cluster it is an error if that is a machine-local one.
     """
     target = spark.conf.get(STORE_CONF, None)
-    if target and target.startswith("redis://"):
-        rest = target[len("redis://") :]
-        hostport, _, db = rest.partition("/")
-        host, _, port = hostport.partition(":")
-        return RedisStore(host or "localhost", int(port or 6379), int(db or 1))
-    return FolderStore(target or require_shared(spark, f"{warehouse_dir(spark)}/componentlookup", STORE_CONF))
-
-
-def upsert_pairs(pairs: DataFrame, store: KeyValueStore, batch_size: int = DEFAULT_BATCH) -> int:
-    """Upsert every ``(key, value)`` row from the executors; return the number written."""
-    run_stamp = time.time_ns()
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conn = store.connect(run_stamp)
-        written = 0
-        try:
-            for pdf in batches:
-                for start in range(0, len(pdf), batch_size):
-                    chunk = pdf.iloc[start : start + batch_size]
-                    conn.set_many(list(zip(chunk["key"].tolist(), chunk["value"].tolist())))
-                    written += len(chunk)
-        finally:
-            conn.close()
-        yield pd.DataFrame({"written": [written]})
-
-    result = pairs.select("key", "value").mapInPandas(write, "written long").agg(F.sum("written")).first()[0]
-    return int(result or 0)
-
-
-def export_lookup(lookup: DataFrame, store: KeyValueStore, batch_size: int = DEFAULT_BATCH) -> DataFrame:
+    if target and target.startswith(("redis://", "rediscluster://")):
+        return LookupServer(target)
+    return LookupFolder(target or require_shared(spark, f"{warehouse_dir(spark)}/componentpairs", STORE_CONF))
+
+
+def export_lookup(lookup: DataFrame, store: LookupStore) -> DataFrame:
     """Upsert the lookup pairs and return them as read back from the store."""
-    upsert_pairs(lookup, store, batch_size)
-    return store.read(lookup.sparkSession, lookup.select("key"))
+    store.upsert(lookup)
+    return store.read(lookup)
