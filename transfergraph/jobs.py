@@ -8,6 +8,8 @@ notebook calls; the operators they compose live in the sub-packages.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from transfergraph.operators import cores, name_matches, passed_on, quality, rea
 from transfergraph.operators import round_trips as trips
 from transfergraph.operators.graph import graph_edges as to_graph_edges
 from transfergraph.operators.graph import graph_vertices as to_graph_vertices
-from transfergraph.operators import deliveries, split_parties
+from transfergraph.operators import deliveries, party_register, split_parties
 from transfergraph.operators.identity import INTRABANK_RECEIVER, INTRABANK_SENDER, resolve_party
 from transfergraph.operators.other_channels import RESOLVED_OTHER_CHANNELS
 from transfergraph.operators.pagerank import pagerank_with_rounds
@@ -45,6 +47,7 @@ from transfergraph.operators.transfers import (
 from transfergraph.operators.transfers import valid_edges as keep_valid_edges
 from transfergraph.operators.transfers import valid_vertices as keep_valid_vertices
 from transfergraph.plans.analyze import analyze_graph
+from transfergraph.plans.daily import run_daily as apply_deliveries
 from transfergraph.plans.prepare import graph_transfers
 from transfergraph.plans.prepare import prepare_graph as run_prepare
 from transfergraph.plans.run import run_all as run_whole_job
@@ -569,6 +572,12 @@ def link_split_parties(spark: SparkSession, feed_dir: str) -> DataFrame:
     return split_parties.link_split_parties(graph_vertices(spark, feed_dir), pairs)
 
 
+def bank_party_register(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One record per party of the whole bank, with all its numbers and names; saved as table ``partyregister``."""
+    feeds = [(load_channel(spark, feed_dir, rule.channel), rule) for rule in party_register.REGISTER_RULES]
+    return tables.save_party_register(party_register.party_register(feeds))
+
+
 def analyze_saved_graph(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Analysis of the saved edge table, preparing it first from the feeds."""
     prepared = run_prepare(spark, feed_path(feed_dir, INTRABANK), feed_path(feed_dir, KASOUTGOING))
@@ -579,15 +588,24 @@ def run_all(spark: SparkSession, feed_dir: str) -> DataFrame:
     return run_whole_job(spark, feed_path(feed_dir, INTRABANK), feed_path(feed_dir, KASOUTGOING))
 
 
+def run_daily(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Bring the graph of the daily deliveries up to date; every feed folder has tables of its own."""
+    source = feed_path(feed_dir, deliveries.INTRABANK_DAILY)
+    lookup = LookupFolder(f"{checkpoint_root(spark)}/dailylookup-{_source_key(source)}")
+    return apply_deliveries(spark, source, f"daily_{_source_key(source)}_", lookup)
+
+
 # ----------------------------------------------------------------- streaming
 
 
+def _source_key(source: str) -> str:
+    """Short name of a source, for what a job keeps about it between runs."""
+    return hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+
+
 def _stream_home(spark: SparkSession, job: str, source: str) -> str:
     """Sink and checkpoint folder of a streaming job, one per source, under the checkpoint dir."""
-    import hashlib
-
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/streams/{job}-{key}"
+    return f"{checkpoint_root(spark)}/streams/{job}-{_source_key(source)}"
 
 
 def _stream_source(feed_dir: str, channel: Channel = INTRABANK) -> str:

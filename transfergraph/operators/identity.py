@@ -58,7 +58,7 @@ def _name(rule: PartyRule) -> Column:
     return F.expr(rule.name)
 
 
-def _number_tiers(rule: PartyRule) -> list[Column]:
+def number_tiers(rule: PartyRule) -> list[Column]:
     tiers = []
     if rule.account is not None:
         tiers.append(int_as_long(rule.account))
@@ -73,7 +73,7 @@ def _number_tiers(rule: PartyRule) -> list[Column]:
 def party_key(rule: PartyRule) -> Column:
     """Text of the first non-zero numeric tier, else the name unchanged."""
     key = None
-    for tier in _number_tiers(rule):
+    for tier in number_tiers(rule):
         cond = tier != 0
         key = F.when(cond, tier.cast("string")) if key is None else key.when(cond, tier.cast("string"))
     name = _name(rule)

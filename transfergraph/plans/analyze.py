@@ -16,6 +16,15 @@ from transfergraph.sinks.keyvalue import LookupStore, export_lookup, store_from_
 from transfergraph.sinks.tables import save_components, save_hubs, save_ranks
 
 
+def vertex_results(components: DataFrame, ranks: DataFrame, hub_rows: DataFrame) -> DataFrame:
+    """One row per graph vertex with its component, rank and triangle count, from the saved tables."""
+    return (
+        components.join(ranks, "vertexid")
+        .join(hub_rows, "vertexid", "left")
+        .select("vertexid", "componentid", "rank", F.coalesce(F.col("triangles"), F.lit(0)).alias("triangles"))
+    )
+
+
 def analyze_graph(
     spark: SparkSession,
     edge_table: str = "graphedge",
@@ -49,8 +58,4 @@ def analyze_graph(
         rank_job = pool.submit(lambda: save_ranks(pagerank(edges), rank_table))
         hub_job = pool.submit(lambda: save_hubs(hubs(triangle_count(edges)), hub_table))
         components, ranks, hub_rows = cc_job.result(), rank_job.result(), hub_job.result()
-    return (
-        components.join(ranks, "vertexid")
-        .join(hub_rows, "vertexid", "left")
-        .select("vertexid", "componentid", "rank", F.coalesce(F.col("triangles"), F.lit(0)).alias("triangles"))
-    )
+    return vertex_results(components, ranks, hub_rows)

@@ -29,6 +29,9 @@ DAILY_TABLE_DDL = f"{EDGE_TABLE_DDL}, isactive int, transfertime timestamp, deli
 COMPONENT_TABLE_DDL = "vertexid bigint, componentid bigint"
 RANK_TABLE_DDL = "vertexid bigint, rank double"
 HUB_TABLE_DDL = "vertexid bigint, triangles int"
+REGISTER_TABLE_DDL = (
+    "partyid bigint, numbers array<bigint>, names array<string>, channels array<string>, sent bigint, received bigint"
+)
 
 
 def overwrite_table(df: DataFrame, name: str, ddl: str, location: str | None = None) -> DataFrame:
@@ -81,3 +84,7 @@ def save_ranks(ranks: DataFrame, name: str = "rank", location: str | None = None
 
 def save_hubs(hubs: DataFrame, name: str = "hub", location: str | None = None) -> DataFrame:
     return overwrite_table(hubs, name, HUB_TABLE_DDL, location)
+
+
+def save_party_register(register: DataFrame, name: str = "partyregister", location: str | None = None) -> DataFrame:
+    return overwrite_table(register, name, REGISTER_TABLE_DDL, location)
