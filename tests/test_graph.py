@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from transfergraph.operators.components import connected_components
 from transfergraph.operators.pagerank import pagerank_with_rounds, received_deltas, stored_links
 from transfergraph.operators.reports import component_leaders, party_degrees, top_ranked
-from transfergraph.operators.triangles import _oriented, triangle_count, triangle_total
+from transfergraph.operators.triangles import _oriented, closed_triangles, triangle_count, triangle_total
 from transfergraph.session import Scratch
 
 SMALL = [(1, 2), (1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (1, 4), (5, 6), (7, 7)]
@@ -135,6 +135,15 @@ def test_random_multigraphs_match_brute_force(spark, seed):
     assert sum(r["outdegree"] for r in degrees) == sum(r["indegree"] for r in degrees) == len(pairs)
 
 
+def test_neighbour_sets_travel_in_slices(spark):
+    pairs = [(a, b) for a in range(24) for b in range(a)] + [(0, 100 + k) for k in range(200)]
+    found = closed_triangles(edges_df(spark, pairs), slice_size=4).where(F.size("common") > 0)
+    rows = found.select("u", "v", F.explode("common").alias("w")).collect()
+    assert len(rows) == len({frozenset(r) for r in rows}) == 24 * 23 * 22 // 6
+    assert found.groupBy("u", "v").count().where("count > 1").count() > 0
+    assert found.where("u = 0").isEmpty()
+
+
 @contextmanager
 def settings(spark, **values):
     """Session settings for a block, names written with ``__`` for a dot."""

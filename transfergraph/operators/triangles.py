@@ -7,18 +7,26 @@ Triangles and the Curse of the Last Reducer*, WWW 2011): every vertex then has
 at most ``sqrt(2m)`` out-neighbours, and a busy account has almost none, since
 nearly all its neighbours rank below it.  Each oriented edge ``u -> v`` closes
 exactly the triangles ``{u, v, w}`` with ``w`` in both out-neighbour sets, so a
-triangle is found once, at its lowest-ranked edge, by intersecting two bounded
-neighbour sets; no pairs of neighbours are ever emitted.
+triangle is found once, at its lowest-ranked edge; no pairs of neighbours are
+ever emitted.
+
+Of the two sets only the smaller one travels with an edge, which on sparse graphs
+keeps the traffic near the number of edges.  Sets are dealt into slices by
+neighbour, so no row holds more than about ``SLICE_SIZE`` of them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfergraph.operators.graph import graph_vertices, simple_undirected
 from transfergraph.session import Scratch
 
+SLICE_SIZE = 1000
+
 
 def _oriented(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Simple undirected edges as ``(u, v)`` with ``(deg u, u) < (deg v, v)``."""
@@ -39,15 +47,35 @@ def _oriented(edges: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def closed_triangles(edges: DataFrame) -> DataFrame:
-    """``(u, v, common)``: each oriented edge with the out-neighbours closing a triangle on it."""
+def neighbour_slices(oriented: DataFrame, slices: int) -> DataFrame:
+    """``(vertexid, slice, outs)``: the out-neighbours of every vertex, dealt into slices by their hash."""
+    dealt = F.pmod(F.xxhash64("v"), F.lit(slices)).alias("slice")
+    return oriented.groupBy(F.col("u").alias("vertexid"), dealt).agg(F.collect_list("v").alias("outs"))
+
+
+def closed_triangles(edges: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
+    """``(u, v, common)``: oriented edges with out-neighbours that close a triangle on them, a row per slice."""
     # written once: every later step reads the oriented edges and their neighbour sets
     scratch = Scratch(edges.sparkSession, "triangles")
-    out_sets = scratch.table(_oriented(edges, scratch).groupBy("u").agg(F.collect_list("v").alias("nu")))
-    # a vertex with one out-neighbour starts no triangle
-    per_edge = out_sets.where(F.size("nu") > 1).select("u", F.explode("nu").alias("v"), "nu")
-    v_sets = out_sets.select(F.col("u").alias("v"), F.col("nu").alias("nv"))
-    return per_edge.join(v_sets, "v").select("u", "v", F.array_intersect("nu", "nv").alias("common"))
+    oriented, seen = scratch.save(_oriented(edges, scratch), n=F.count(F.lit(1)))
+    sizes = scratch.table(oriented.groupBy("u").agg(F.count(F.lit(1)).alias("outs")))
+    # no vertex has more than sqrt(2m) out-neighbours
+    sets = scratch.table(neighbour_slices(oriented, 1 + math.isqrt(2 * seen["n"]) // slice_size))
+
+    # a vertex with one out-neighbour starts no triangle, and one without any, like most busy ones, has no set to meet
+    starts = sizes.where("outs > 1").select("u", F.col("outs").alias("of_u"))
+    meets = sizes.select(F.col("u").alias("v"), F.col("outs").alias("of_v"))
+    u_first = F.col("of_u") <= F.col("of_v")
+    open_edges = oriented.join(starts, "u").join(meets, "v").select(
+        "u",
+        "v",
+        F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("smaller"),
+        F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("larger"),
+    )
+    small = sets.select(F.col("vertexid").alias("smaller"), "slice", F.col("outs").alias("carried"))
+    large = sets.select(F.col("vertexid").alias("larger"), "slice", "outs")
+    met = open_edges.join(small, "smaller").join(large, ["larger", "slice"])
+    return met.select("u", "v", F.array_intersect("carried", "outs").alias("common"))
 
 
 def triangle_count(edges: DataFrame) -> DataFrame:
