@@ -143,12 +143,8 @@ def _to_filters(n_vectors: int, min_cosine: float):
                     if size not in codes:
                         codes[size] = product_codes(n_vectors, min_cosine, int(size))
                     found = vector_filters(codes[size], _unit(np.stack(rows["vector"].to_list())))
-                    counts = [len(f) for f in found]
-                    out = rows.loc[rows.index.repeat(counts)].copy()
                     # filters of other vector lengths are other filters
-                    out["filter"] = np.concatenate(found) * 65_536 + size % 65_536
-                    out["filters"] = [f for f, n in zip(found, counts, strict=True) for _ in range(n)]
-                    yield out[["filter", "node", "weight", "vector", "filters"]]
+                    yield rows.assign(filters=[f * 65_536 + size % 65_536 for f in found])
 
     return run
 
@@ -178,7 +174,7 @@ def _verify(min_cosine: float):
                     continue
                 group = rows[start:end]
                 node, weight, slices = (group[c].to_numpy() for c in ("node", "weight", "slice"))
-                number = int(group["filter"].iloc[0]) // 65_536
+                number = int(group["filter"].iloc[0])
                 filters, unit = group["filters"].to_list(), _unit(np.stack(group["vector"].to_list()))
                 across = bool(group["across"].iloc[0])
                 links = np.zeros(len(node), dtype=np.int64)
@@ -230,10 +226,14 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
         n=F.count(F.lit(1)),
     )
     element = vectors.schema["embedding"].dataType.elementType.simpleString()
-    caught = nodes.select("node", "weight", "vector").mapInPandas(
-        _to_filters(seen["n"], min_cosine),
-        f"filter bigint, node bigint, weight bigint, vector array<{element}>, filters array<bigint>",
+    # written once, a row per vector: counting the filters and dealing them out both read it
+    decoded = scratch.table(
+        nodes.select("node", "weight", "vector").mapInPandas(
+            _to_filters(seen["n"], min_cosine),
+            f"node bigint, weight bigint, vector array<{element}>, filters array<bigint>",
+        )
     )
+    caught = decoded.withColumn("filter", F.explode("filters"))
     large = scratch.table(
         caught.groupBy("filter")
         .count()
