@@ -213,3 +213,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     many = edges_df(spark, pairs).repartition(7)
     assert dict(connected_components(one).collect()) == dict(connected_components(many).collect())
     assert dict(triangle_count(one).collect()) == dict(triangle_count(many).collect())
+
+
+def test_components_of_a_chain_write_little_more_than_the_chain(spark, monkeypatch):
+    written = []
+    save = Scratch.save
+
+    def counted(self, df, **metrics):
+        frame, seen = save(self, df, **metrics)
+        written.append(frame.count())
+        return frame, seen
+
+    monkeypatch.setattr(Scratch, "save", counted)
+    n = 2000
+    chain = spark.range(n - 1).selectExpr("id * 7919 % 2003 AS sourceid", "(id + 1) * 7919 % 2003 AS targetid")
+    rows = connected_components(chain).collect()
+    assert len(rows) == n and {r.componentid for r in rows} == {0}
+    assert sum(written) < 12 * n
