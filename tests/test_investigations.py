@@ -16,6 +16,7 @@ from transfergraph.operators.name_matches import match_name_only_parties, simila
 from transfergraph.operators.passed_on import pass_through_transfers, unusual_amounts
 from transfergraph.operators.reach import party_reach
 from transfergraph.operators.round_trips import round_trips
+from transfergraph.session import Scratch
 
 EDGES = "sourceid bigint, targetid bigint, weight double, resource string, resourceid bigint"
 
@@ -97,6 +98,16 @@ def test_dense_cores_equal_brute_force(spark):
     assert {tuple(r) for r in dense_cores(graph(spark, pairs)).collect()} == plain_cores(pairs)
 
 
+def test_cores_of_a_long_loose_chain_take_few_steps(spark, monkeypatch):
+    written = []
+    save = Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda self, df, **metrics: written.append(1) or save(self, df, **metrics))
+    pairs = [(0, 1), (1, 2), (2, 0)] + [(i, i + 1) for i in range(2, 400)]
+    rows = {tuple(r) for r in dense_cores(graph(spark, pairs)).collect()}
+    assert rows == {(i, 2, 0) for i in range(3)} | {(i, 1, 0) for i in range(3, 401)}
+    assert len(written) < 150
+
+
 def test_round_trips_equal_brute_force(spark):
     rng, start = random.Random(7), datetime(2026, 1, 1)
     rows = [(rng.randrange(1, 9), rng.randrange(1, 9), 1.0, "x", i, start + timedelta(days=rng.randrange(45))) for i in range(110)]
