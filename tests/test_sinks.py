@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transfergraph import jobs
 from transfergraph.operators.other_channels import CHEQUE_RESOLVED
+from transfergraph.plans.analyze import analyze_graph
 from transfergraph.plans.prepare import prepare_graph
 from transfergraph.sinks import keyvalue, tables
 from transfergraph.sinks.keyvalue import LookupFolder, LookupServer
@@ -129,6 +130,15 @@ def test_default_store_is_usable_on_a_cluster(spark, monkeypatch):
     assert sorted(map(tuple, keyvalue.export_lookup(pairs, store).select("key", "value").collect())) == [("1", "1"), ("2", "1")]
 
 
+def test_analysis_exports_to_the_default_store_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://made-up-host:7077")
+    edges = spark.createDataFrame([(1, 2, 1.0)], "sourceid bigint, targetid bigint, weight double")
+    rows = analyze_graph(spark, component_table="small_cc", rank_table="small_rank", hub_table="small_hub", saved_edges=edges)
+    assert sorted((r.vertexid, r.componentid, r.triangles) for r in rows.collect()) == [(1, 1, 0), (2, 1, 0)]
+    keys = spark.createDataFrame([("1",), ("2",)], "key string")
+    assert {r.key: r.value for r in keyvalue.store_from_conf(spark).read(keys).collect()} == {"1": "1", "2": "1"}
+
+
 def test_saved_edges_are_counted_in_the_write(spark, data_dir, tmp_path):
     edges = jobs.valid_edges(spark, f"{data_dir}/sf0.001")
     table, count = tables.save_counted_edges(edges, "counted_edges", str(tmp_path / "edges"))
