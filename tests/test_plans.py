@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from transfergraph import jobs
+from transfergraph.operators.name_matches import similar_names
 
 
 def _plan(df):
@@ -38,3 +39,9 @@ def test_graph_jobs_have_no_cartesian_product(spark, data_dir):
     ):
         plan = _plan(job(spark, feeds))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+
+
+def test_name_writings_are_never_broadcast(spark):
+    names = spark.createDataFrame([("ANNA",), ("ANA",)], "name string")
+    plan = _plan(similar_names(names, names))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -32,8 +32,11 @@ def similar_names(names: DataFrame, others: DataFrame) -> DataFrame:
 
     Both inputs have distinct, non-empty values in column ``name``.
     """
+    # writings take many times the room of the names that Spark judges them by, so neither side may be broadcast
     found = _writings(names).join(
-        _writings(others).select("writing", F.col("name").alias("other"), F.col("place").alias("at"), F.col("letter").alias("lost")),
+        _writings(others)
+        .select("writing", F.col("name").alias("other"), F.col("place").alias("at"), F.col("letter").alias("lost"))
+        .hint("merge"),
         "writing",
     )
     replaced = F.col("place") == F.col("at")
