@@ -5,6 +5,8 @@ import io
 
 from transfergraph import jobs
 from transfergraph.operators.name_matches import similar_names
+from transfergraph.plans.run import run_all
+from transfergraph.sources.channels import INTRABANK, KASOUTGOING
 
 
 def _plan(df):
@@ -45,3 +47,12 @@ def test_name_writings_are_never_broadcast(spark):
     names = spark.createDataFrame([("ANNA",), ("ANA",)], "name string")
     plan = _plan(similar_names(names, names))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_whole_job_runs_on_a_cluster_without_a_configured_store(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://made-up-host:7077")
+    # one made-up transfer from account 11 to account 12
+    transfer = {"senderaccountnumber": 11, "receiveraccountnumber": 12, "sendermoneytransfertype": 1, "totalamount": "5", "moneytransferid": 1}
+    intrabank = spark.createDataFrame([tuple(transfer.get(name) for name in INTRABANK.column_names)], INTRABANK.ddl)
+    rows = run_all(spark, intrabank, spark.createDataFrame([], KASOUTGOING.ddl)).collect()
+    assert len(rows) == 2 and len({r.componentid for r in rows}) == 1
