@@ -20,6 +20,8 @@ PARSE_CASES = [
     (" 42", 0, 42.0),
     ("42 ", 0, 42.0),
     ("42\n", 0, 42.0),
+    ("\x00\t-4.5e1 \x1f", 0, -45.0),
+    ("000", 0, 0.0),
     ("12.5", 0, 12.5),
     ("1e3", 0, 1000.0),
     ("1_000", 0, 0.0),

@@ -8,6 +8,8 @@ from transfergraph.operators.transfers import (
     KASOUTGOING_PROJECTION,
     MONEYGRAM_PROJECTION,
     project_transfers,
+    transfer_edges,
+    valid_edges,
 )
 from transfergraph.plans.analyze import analyze_graph
 from transfergraph.plans.prepare import prepare_graph
@@ -77,6 +79,12 @@ def test_kasoutgoing_projection(spark):
     assert (got[9]["sourceid"], got[9]["targetid"], got[9]["sourcename"]) == (0, 0, None)
 
 
+def test_parties_of_valid_edges_are_hashed_once(spark):
+    feed = read_feed(spark, intrabank_rows(spark), INTRABANK)
+    edges = valid_edges(transfer_edges(project_transfers(feed, INTRABANK_PROJECTION)))
+    assert edges._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_stub_channel_adds_no_party(spark):
     rows = [("SEND", None, None, None, "Doe", 5, 77, "Ada", "Lovelace", "2026-01-01", "12.5", "TRY",
              "2026-01-02", "1", "1", 31)]
