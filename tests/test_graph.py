@@ -162,6 +162,25 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pagerank_rounds_store_only_parties_that_send_again(spark, monkeypatch):
+    # 0 pays 50 parties that pay nobody; only the circle 0 -> 1 -> 0 sends again
+    e = edges_df(spark, [(0, k) for k in range(1, 51)] + [(1, 0)])
+    saved = []
+    save = Scratch.save
+
+    def counted(scratch, df, **metrics):
+        frame, seen = save(scratch, df, **metrics)
+        saved.extend([seen["n"]] if "n" in seen else [])
+        return frame, seen
+
+    monkeypatch.setattr(Scratch, "save", counted)
+    ranks, rounds = pagerank_with_rounds(e)
+    want, want_rounds = brute_pagerank([tuple(r) for r in e.select("sourceid", "targetid").collect()])
+    assert rounds == want_rounds and max(saved) <= 2
+    got = dict(ranks.collect())
+    assert got.keys() == want.keys() and all(abs(got[v] - want[v]) < 1e-9 for v in want)
+
+
 def test_pagerank_rounds_move_only_deltas_and_spread_busy_sources(spark):
     busy = [(0, k) for k in range(1, 400)] + [(k, 0) for k in range(1, 400, 7)]
     e = edges_df(spark, busy)
