@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import threading
 
 from transfergraph import jobs
 from transfergraph.operators.name_matches import similar_names
@@ -56,3 +57,22 @@ def test_whole_job_runs_on_a_cluster_without_a_configured_store(spark, monkeypat
     intrabank = spark.createDataFrame([tuple(transfer.get(name) for name in INTRABANK.column_names)], INTRABANK.ddl)
     rows = run_all(spark, intrabank, spark.createDataFrame([], KASOUTGOING.ddl)).collect()
     assert len(rows) == 2 and len({r.componentid for r in rows}) == 1
+
+
+def _meeting_searches(spark, monkeypatch, count):
+    """Replace the searches of the graph jobs: each waits until ``count`` have begun, so one that runs alone fails."""
+    meeting = threading.Barrier(count)
+    frame = lambda rows, schema: spark.createDataFrame(rows, f"vertexid bigint, {schema}")
+    together = lambda result: lambda *_: (meeting.wait(timeout=30), result)[1]
+    labels = frame([(1, 1), (2, 1)], "componentid bigint")
+    edges = spark.createDataFrame([(1, 2, 5.0)], "sourceid bigint, targetid bigint, weight double")
+    monkeypatch.setattr(jobs, "valid_edges", lambda *_: edges)
+    monkeypatch.setattr(jobs, "vertex_table", lambda *_: labels)
+    monkeypatch.setattr(jobs.cc, "connected_components", together(labels))
+    monkeypatch.setattr(jobs, "pagerank_with_rounds", together((frame([(1, 0.7), (2, 1.3)], "rank double"), 3)))
+    monkeypatch.setattr(jobs.triangles, "triangle_count", together(frame([(1, 0), (2, 0)], "triangles int")))
+
+
+def test_component_leaders_runs_its_searches_at_once(spark, monkeypatch):
+    _meeting_searches(spark, monkeypatch, 2)
+    assert [tuple(r) for r in jobs.component_leaders(spark, "").collect()] == [(1, 2, 1.3, 2)]
