@@ -76,3 +76,8 @@ def _meeting_searches(spark, monkeypatch, count):
 def test_component_leaders_runs_its_searches_at_once(spark, monkeypatch):
     _meeting_searches(spark, monkeypatch, 2)
     assert [tuple(r) for r in jobs.component_leaders(spark, "").collect()] == [(1, 2, 1.3, 2)]
+
+
+def test_graph_summary_runs_its_searches_at_once(spark, monkeypatch):
+    _meeting_searches(spark, monkeypatch, 3)
+    assert tuple(jobs.graph_summary(spark, "").first()) == (1, 0, 2, 2, 2, 1, 2, 0, 0, 3)
