@@ -10,7 +10,7 @@ import pytest
 from transfergraph import jobs
 from transfergraph.functions.fingerprint import party_id
 from transfergraph.functions.names import fold_text
-from transfergraph.operators.communities import party_communities
+from transfergraph.operators.communities import _requests, party_communities
 from transfergraph.operators.cores import dense_cores
 from transfergraph.operators.name_matches import match_name_only_parties, similar_names
 from transfergraph.operators.passed_on import pass_through_transfers, unusual_amounts
@@ -46,6 +46,23 @@ def test_planted_communities_are_found(spark):
     assert party_communities(graph(spark, [])).count() == 0
 
 
+def test_links_are_shuffled_once_in_a_round_of_communities(spark):
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before, partitions = spark.conf.get(broadcast), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = spark.createDataFrame([(1, 2, 3), (2, 1, 3)], "node bigint, other bigint, weight bigint").repartition(partitions, "other").persist()
+    links.count()  # a cached table tells how it is dealt out once it is filled
+    columns = ("node", "community", "degree", "size", "community_degree", "community_size")
+    state = spark.createDataFrame([(v, v, 3, 1, 3, 1) for v in (1, 2)], ", ".join(f"{c} bigint" for c in columns))
+    spark.conf.set(broadcast, "-1")
+    try:
+        plan = _requests(links, state, 3, 2, 0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(broadcast, before)
+        links.unpersist()
+    # communities to the links, links to the nodes that ask, and those nodes
+    assert sum("Exchange hashpartitioning" in line and "REPARTITION" not in line for line in plan.splitlines()) == 3
+
+
 def test_reach_counts_other_parties(spark):
     rng = random.Random(2)
     example = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 6), (6, 7), (7, 7), (1, 2)]
